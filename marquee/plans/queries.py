@@ -476,3 +476,72 @@ def recommendations_json_query(spark: SparkSession, folder: str) -> DataFrame:
     saved = spark.read.parquet(f"{work}/documents")
     saved.select("json").write.text(f"{work}/json")
     return saved
+
+
+# ---- streaming ----------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, job: str):
+    from marquee.streaming.ratings import StreamPaths
+    return StreamPaths(_work(spark, job))
+
+
+def stream_import_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings feed into the ratings table and the quarantine."""
+    from marquee.streaming import ratings as rs
+    from marquee.streaming.sinks import run_to_completion
+    paths = _stream_paths(spark, "stream_import_ratings")
+    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    run_to_completion(rs.start_import_ratings(lines, paths))
+    return rs.imported_ratings(spark, paths)
+
+
+def stream_movie_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.streaming import ratings as rs
+    from marquee.streaming.sinks import run_to_completion
+    paths = _stream_paths(spark, "stream_movie_rating_stats")
+    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    run_to_completion(rs.start_movie_rating_stats(lines, paths))
+    return rs.movie_rating_stats(spark, paths)
+
+
+def stream_monthly_rating_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.streaming import ratings as rs
+    from marquee.streaming.sinks import run_to_completion
+    paths = _stream_paths(spark, "stream_monthly_rating_counts")
+    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    run_to_completion(rs.start_monthly_rating_counts(lines, paths))
+    return rs.monthly_rating_counts(spark, paths)
+
+
+def stream_upsert_latest_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.streaming import ratings as rs
+    from marquee.streaming.sinks import run_to_completion
+    paths = _stream_paths(spark, "stream_upsert_latest_ratings")
+    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    run_to_completion(rs.start_upsert_latest_ratings(lines, paths))
+    return rs.current_ratings(spark, paths)
+
+
+def serving_tables(spark: SparkSession, folder: str, work: str):
+    """Parse and save the static inputs of the request answer once, and read them back."""
+    from marquee.streaming.requests import ServingTables
+    inp = Inputs(spark, folder)
+    saved = {}
+    for name in ("ratings", "movies", "catalog", "details"):
+        getattr(inp, name).write.parquet(f"{work}/{name}")
+        saved[name] = spark.read.parquet(f"{work}/{name}")
+    return ServingTables(ratings=saved["ratings"], movies=saved["movies"],
+                         catalog=saved["catalog"], details=saved["details"],
+                         als_users=inp.als_user_factors, als_items=inp.als_item_factors,
+                         svd_users=inp.svd_user_factors, svd_items=inp.svd_item_factors)
+
+
+def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the request feed in micro-batches with the three described lists."""
+    from marquee.streaming import requests as rq
+    from marquee.streaming.sinks import run_to_completion
+    paths = _stream_paths(spark, "stream_recommend_requests")
+    tables = serving_tables(spark, folder, paths.table("static"))
+    stream = rq.requests_stream(spark, folder, "rating_requests.parquet")
+    run_to_completion(rq.start_recommend_requests(stream, tables, paths))
+    return rq.answers(spark, paths)

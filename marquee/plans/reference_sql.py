@@ -326,3 +326,9 @@ WHERE l.position <= 5
     lists_by_user=(_five(SVD_RECOMMEND_UNSEEN_SQL, "user_id", 0) + " UNION ALL "
                    + _five(ALS_RECOMMEND_SQL, "user_id", 2)),
     lists_by_seed=_five(SVD_SIMILAR_SQL, "seed_id", 1))
+
+MONTHLY_RATING_COUNTS_SQL = with_ctes("""
+SELECT strftime(make_date(1970, 1, 1) + CAST(floor(ts / 86400) AS INTEGER), '%Y-%m') AS month,
+       count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ratings GROUP BY 1
+""", ratings=IMPORT_RATINGS_SQL)
