@@ -45,7 +45,8 @@ def dense_index(ids: DataFrame, col: str, index_col: str, checkpoint: bool = Tru
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     if checkpoint:
-        ranged = ranged.checkpoint(eager=True)
+        from marquee.session import reliable
+        ranged = reliable(ranged)
     local = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -36,6 +36,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from marquee.functions.ranking import top_n
 from marquee.functions.vectors import as_double_array, dot, is_zero_vector
 
@@ -47,6 +49,23 @@ MAX_BLOCK_PAIRS = 20000
 
 SCORED_SCHEMA = "qid bigint, cid bigint, score double, rank int"
 
+# Inputs persisted by the scorer; :func:`release` frees them once results are written.
+_PERSISTED: list[DataFrame] = []
+
+
+def _persist_and_size(df: DataFrame) -> tuple[DataFrame, int, int]:
+    """Cache ``df`` and return it with its row count and vector length (one job)."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(cached)
+    row = cached.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_f")).alias("k")).first()
+    return cached, int(row["n"]), int(row["k"] or 0)
+
+
+def release() -> None:
+    """Unpersist the inputs cached by earlier scorer calls."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
+
 
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                   score_col: str = "prediction") -> DataFrame:
@@ -185,7 +204,7 @@ def _prepare(df: DataFrame, id_col: str, offset_col: str | None, drop_zero: bool
     cols = [F.col(id_col).cast("bigint").alias("_id"), as_double_array("features").alias("_f")]
     if offset_col:
         cols.append(F.col(offset_col).cast("double").alias("_o"))
-    out = df.select(*cols).where(F.col("_id").isNotNull()).dropDuplicates(["_id"])
+    out = df.select(*cols).where(F.col("_id").isNotNull())
     if drop_zero:
         out = out.where(~is_zero_vector("_f"))
     return out
@@ -205,12 +224,12 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     holds ``(query_id, cand_id)`` pairs that may not be returned.  For
     ``metric='cosine'`` all-zero vectors are dropped from both sides.
     Ranks run from 1 by descending score, ties by ascending candidate id.
+    Ids must be unique on each side (factor tables are keyed by id).
     """
     spark = queries.sparkSession
     cosine = metric == "cosine"
-    q = _prepare(queries, query_id, query_offset, cosine).checkpoint(eager=True)
-    c = _prepare(candidates, cand_id, cand_offset, cosine).checkpoint(eager=True)
-    n_q, n_c = q.count(), c.count()
+    q, n_q, _ = _persist_and_size(_prepare(queries, query_id, query_offset, cosine))
+    c, n_c, vector_len = _persist_and_size(_prepare(candidates, cand_id, cand_offset, cosine))
     out_schema = f"{query_id} int, rank int, {cand_id} int, score double"
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], out_schema)
@@ -242,7 +261,6 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
                     .withColumn("ex_c", F.lit(None).cast("array<bigint>")))
 
     c_blocks = _blocks(c, b_c, "c", cand_offset is not None)
-    vector_len = len(c.first()["_f"])
     c_bytes = n_c * (vector_len + 2) * 8
     if c_bytes <= broadcast_limit:
         pairs = q_blocks.join(F.broadcast(c_blocks), "cblk")
@@ -269,7 +287,9 @@ def candidate_pairs(users: DataFrame, movies: DataFrame, exclude: DataFrame | No
     so no task holds more than one block of movies at a time.
     """
     spark = users.sparkSession
-    m = movies.select(F.col("movie_id").cast("int").alias("movie_id")).distinct().checkpoint(eager=True)
+    m = movies.select(F.col("movie_id").cast("int").alias("movie_id")).distinct()
+    m = m.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(m)
     n_m = m.count()
     if n_m == 0:
         return spark.createDataFrame([], "user_id int, movie_id int")

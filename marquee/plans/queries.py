@@ -22,7 +22,7 @@ from marquee.operators.credits import enrich_details, first_director as _first_d
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs, top_n_scores
 from marquee.plans import evaluate, ingest, recommend
-from marquee.session import ensure_checkpoint_dir, run_folder
+from marquee.session import ensure_checkpoint_dir, reliable, run_folder
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
 from marquee.sources.movies_feed import import_movies, scan_catalog
@@ -34,13 +34,19 @@ from marquee.sources.tables import Feeds
 class Inputs:
     """Parsed tables of one input folder, built lazily and shared by a query."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, reuse: bool = False):
         self.spark = spark
         self.feeds = Feeds(spark, folder)
+        self.reuse = reuse
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return import_ratings(self.feeds.rating_lines)
+        """Parsed ratings; with ``reuse`` they are parsed once and checkpointed."""
+        parsed = import_ratings(self.feeds.rating_lines)
+        if self.reuse:
+            ensure_checkpoint_dir(self.spark)
+            return reliable(parsed)
+        return parsed
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -164,22 +170,22 @@ def rating_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_rated_movies_query(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return stats.top_rated_movies(inp.ratings, inp.catalog)
 
 
 def genre_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return stats.genre_rating_stats(inp.movies, inp.ratings)
 
 
 def director_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return stats.director_rating_stats(inp.details, inp.ratings)
 
 
 def orphan_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return stats.orphan_ratings(inp.ratings, inp.catalog)
 
 
@@ -202,7 +208,7 @@ def known_movies_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rated_movie_titles_query(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return cat.rated_movie_titles(inp.svd_item_factors, inp.ratings, inp.catalog)
 
 
@@ -215,7 +221,7 @@ def top_cast_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_brief_query(spark: SparkSession, folder: str) -> DataFrame:
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     ids = (inp.als_item_factors.select("movie_id")
            .unionByName(inp.svd_item_factors.select("movie_id")))
     return cat.movie_brief(ids, inp.movies, inp.ratings, inp.details)
@@ -294,7 +300,7 @@ def als_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def unseen_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     users = inp.requests.select("user_id").distinct()
     rated = inp.ratings.select("user_id", "movie_id").join(users, "user_id", "left_semi")
     return candidate_pairs(users, inp.catalog.select("movie_id"), exclude=rated)
@@ -302,14 +308,14 @@ def unseen_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def scores_with_support_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return recommend.scores_with_support(inp.requests, inp.ratings, inp.catalog,
                                          inp.als_user_factors, inp.als_item_factors)
 
 
 def als_recommend_popular_unseen_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return recommend.als_recommend_popular_unseen(inp.requests, inp.ratings, inp.catalog,
                                                   inp.als_user_factors, inp.als_item_factors)
 
@@ -328,7 +334,7 @@ def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, fit ALS on the positional triples, measure training error, save and reload."""
     work = _work(spark, "als_model")
     inp = Inputs(spark, folder)
-    triples = inp.triples.select("user_id", "movie_id", "rating").checkpoint(eager=True)
+    triples = reliable(inp.triples.select("user_id", "movie_id", "rating"))
     profile = stats.dataset_profile(inp.ratings)
     model = als_ops.train_als(triples)
     als_ops.save_als(model, f"{work}/model")
@@ -342,7 +348,7 @@ def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_fitted_factors_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    triples = Inputs(spark, folder).triples.checkpoint(eager=True)
+    triples = reliable(Inputs(spark, folder).triples)
     return als_ops.fitted_factors(als_ops.train_als(triples))
 
 
@@ -350,14 +356,14 @@ def als_fitted_factors_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def svd_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors)
 
 
 def svd_recommend_unseen_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors, unseen=True)
 
@@ -374,7 +380,7 @@ def svd_recommend_unseen_all_users_query(spark: SparkSession, folder: str) -> Da
 
 def svd_audience_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     return recommend.svd_audience(inp.resolved, inp.ratings, inp.svd_user_factors,
                                   inp.svd_item_factors)
 
@@ -401,7 +407,7 @@ def svd_similar_all_movies_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def svd_picks_report_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     recs = recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors)
     return cat.label_with_first_rating(recs, inp.catalog, inp.ratings).select(
@@ -410,7 +416,7 @@ def svd_picks_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def svd_unseen_report_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     recs = recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors, unseen=True)
     return cat.label_with_first_rating(recs, inp.catalog, inp.ratings).select(
@@ -419,7 +425,7 @@ def svd_unseen_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def svd_similar_report_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     rated = inp.ratings.select(F.col("movie_id").alias("seed_id")).distinct()
     seeds = _seeds(inp).join(rated, "seed_id", "left_semi")
     similar = recommend.svd_similar(seeds, inp.svd_item_factors)
@@ -450,7 +456,7 @@ def svd_fitted_factors_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_svd_als_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return evaluate.compare_svd_als(Inputs(spark, folder).ratings)
+    return evaluate.compare_svd_als(Inputs(spark, folder, reuse=True).ratings)
 
 
 # ---- the request answer -------------------------------------------------------------
@@ -464,13 +470,13 @@ def _bundle(inp: Inputs) -> DataFrame:
 
 def recommend_all_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return _bundle(Inputs(spark, folder))
+    return _bundle(Inputs(spark, folder, reuse=True))
 
 
 def recommendations_json_query(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all requests and write one JSON document per request as text."""
     work = _work(spark, "recommendations_json")
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, reuse=True)
     docs = recommend.recommendations_json(_bundle(inp), inp.requests)
     docs.write.parquet(f"{work}/documents")
     saved = spark.read.parquet(f"{work}/documents")

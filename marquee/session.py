@@ -67,3 +67,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work folder."""
     return f"{checkpoint_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+
+
+def reliable(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The rows are cached first, so computing them (for the count that makes
+    the checkpoint eager) and writing them to the checkpoint folder happen
+    in one pass instead of two.
+    """
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

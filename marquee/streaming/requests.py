@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.catalog import resolve_title
+from marquee.operators.scoring import release
 from marquee.plans.recommend import recommend_all
 from marquee.streaming.ratings import StreamPaths
 from marquee.streaming.sinks import REQUESTS_SCHEMA, read_batches, read_landing, start, write_batch
@@ -56,6 +57,7 @@ def start_recommend_requests(requests: DataFrame, tables: ServingTables, paths:
                                 resolved=resolved)
         write_batch(answers, out, batch_id)
         batch.unpersist()
+        release()
 
     return start(requests, handle, paths.checkpoint, **trigger)
 
