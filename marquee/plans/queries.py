@@ -551,3 +551,10 @@ def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFra
     stream = rq.requests_stream(spark, folder, "rating_requests.parquet")
     run_to_completion(rq.start_recommend_requests(stream, tables, paths))
     return rq.answers(spark, paths)
+
+
+def approx_similar_movies_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ten nearest movies by cosine for every SVD movie vector."""
+    from marquee.plans.neighbours import approx_similar
+    ensure_checkpoint_dir(spark)
+    return approx_similar(Feeds(spark, folder).svd_item_factors)
