@@ -53,12 +53,17 @@ SCORED_SCHEMA = "qid bigint, cid bigint, score double, rank int"
 _PERSISTED: list[DataFrame] = []
 
 
-def _persist_and_size(df: DataFrame) -> tuple[DataFrame, int, int]:
-    """Cache ``df`` and return it with its row count and vector length (one job)."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED.append(cached)
-    row = cached.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_f")).alias("k")).first()
-    return cached, int(row["n"]), int(row["k"] or 0)
+def _persist_and_size(*frames: DataFrame) -> list[tuple[DataFrame, int, int]]:
+    """Cache each frame; return it with its row count and vector length (one job for all)."""
+    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames]
+    _PERSISTED.extend(cached)
+    sizes = None
+    for i, df in enumerate(cached):
+        one = df.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"),
+                     F.max(F.size("_f")).alias("k"))
+        sizes = one if sizes is None else sizes.unionByName(one)
+    found = {r["i"]: (int(r["n"]), int(r["k"] or 0)) for r in sizes.collect()}
+    return [(df, *found[i]) for i, df in enumerate(cached)]
 
 
 def release() -> None:
@@ -228,8 +233,9 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     """
     spark = queries.sparkSession
     cosine = metric == "cosine"
-    q, n_q, _ = _persist_and_size(_prepare(queries, query_id, query_offset, cosine))
-    c, n_c, vector_len = _persist_and_size(_prepare(candidates, cand_id, cand_offset, cosine))
+    (q, n_q, _), (c, n_c, vector_len) = _persist_and_size(
+        _prepare(queries, query_id, query_offset, cosine),
+        _prepare(candidates, cand_id, cand_offset, cosine))
     out_schema = f"{query_id} int, rank int, {cand_id} int, score double"
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], out_schema)
@@ -246,11 +252,11 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     if exclude is not None:
         ex = (exclude.select(F.col(query_id).cast("bigint").alias("_q"),
                              F.col(cand_id).cast("bigint").alias("_c"))
-              .where(F.col("_q").isNotNull() & F.col("_c").isNotNull()).distinct()
+              .where(F.col("_q").isNotNull() & F.col("_c").isNotNull())
               .withColumn("qblk", F.pmod(F.xxhash64("_q"), F.lit(b_q)))
               .withColumn("cblk", F.pmod(F.xxhash64("_c"), F.lit(b_c)))
               .groupBy("qblk", "cblk")
-              .agg(F.collect_list(F.struct("_q", "_c")).alias("_ex"))
+              .agg(F.collect_set(F.struct("_q", "_c")).alias("_ex"))
               .select("qblk", "cblk",
                       F.transform("_ex", lambda r: r["_q"]).alias("ex_q"),
                       F.transform("_ex", lambda r: r["_c"]).alias("ex_c"))
@@ -301,6 +307,6 @@ def candidate_pairs(users: DataFrame, movies: DataFrame, exclude: DataFrame | No
     pairs = (u.join(F.broadcast(m_blocks) if n_m * 4 <= BROADCAST_LIMIT else m_blocks, "_blk")
              .select("user_id", F.explode("_ids").alias("movie_id")))
     if exclude is not None:
-        pairs = pairs.join(exclude.select("user_id", "movie_id"), ["user_id", "movie_id"],
-                           "left_anti")
+        pairs = pairs.join(exclude.select("user_id", "movie_id").distinct(),
+                           ["user_id", "movie_id"], "left_anti")
     return pairs

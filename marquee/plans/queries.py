@@ -558,3 +558,9 @@ def approx_similar_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.plans.neighbours import approx_similar
     ensure_checkpoint_dir(spark)
     return approx_similar(Feeds(spark, folder).svd_item_factors)
+
+
+def holdout_ranking_quality_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit rate at ten of ALS and SVD lists on each user's held-out latest rating."""
+    ensure_checkpoint_dir(spark)
+    return evaluate.holdout_ranking_quality(Inputs(spark, folder, reuse=True).ratings)
