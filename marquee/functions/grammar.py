@@ -24,6 +24,12 @@ DETAIL_LINE = r"(?s)^([0-9]+),([0-9]+),([0-9]+),(.+),(.+)"
 SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
+# The positional ratings reader in one pattern: three comma-separated fields,
+# each trimmed of white space (user and movie signed integers, a decimal
+# rating), then a comma or the end of the line.
+RATING_TRIPLE = (r"^\s*([+-]?[0-9]+)\s*,\s*([+-]?[0-9]+)\s*,"
+                 r"\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*(?:,|\z)")
+
 # Separator of genre and cast lists.  ``split`` takes a regex, so the pipe is
 # written as a one-character class.
 PIPE = "[|]"

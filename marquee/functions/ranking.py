@@ -19,6 +19,11 @@ def top_n(df: DataFrame, key: str, score: str, item: str, n: int,
               .where(F.col(rank_col) <= n))
 
 
+def ranked_ids(ranked: DataFrame, key: str, item: str = "movie_id") -> DataFrame:
+    """``(key, rank, item)``: a ranking without its scores, order kept in ``rank``."""
+    return ranked.select(key, "rank", item)
+
+
 def first_by_order(df: DataFrame, key: str, order: str, value_cols: list[str]) -> DataFrame:
     """One row per ``key``: the values of its row with the smallest ``order``.
 

@@ -46,6 +46,14 @@ def resolve_title(requests: DataFrame, movies: DataFrame,
                     F.col("_hit").isNotNull().alias("matched")))
 
 
+def lookup_movies(table: DataFrame, movie_ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` (movies, details, ratings, ...) whose ``movie_id`` is in ``movie_ids``.
+
+    A semi join against the id table, so a whole batch of lookups is one plan.
+    """
+    return table.join(movie_ids.select("movie_id").distinct(), "movie_id", "left_semi")
+
+
 def known_users(user_ids: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct ``user_id`` of ``user_ids`` that have at least one rating.
 

@@ -22,7 +22,7 @@ from marquee.operators.credits import enrich_details, first_director as _first_d
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs, top_n_scores
 from marquee.plans import evaluate, ingest, recommend
-from marquee.session import ensure_checkpoint_dir, reliable, run_folder
+from marquee.session import ensure_checkpoint_dir, reuse, run_folder
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
 from marquee.sources.movies_feed import import_movies, scan_catalog
@@ -41,12 +41,9 @@ class Inputs:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        """Parsed ratings; with ``reuse`` they are parsed once and checkpointed."""
+        """Parsed ratings; with ``reuse`` they are parsed once and cached for the job."""
         parsed = import_ratings(self.feeds.rating_lines)
-        if self.reuse:
-            ensure_checkpoint_dir(self.spark)
-            return reliable(parsed)
-        return parsed
+        return reuse(parsed) if self.reuse else parsed
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -334,7 +331,7 @@ def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, fit ALS on the positional triples, measure training error, save and reload."""
     work = _work(spark, "als_model")
     inp = Inputs(spark, folder)
-    triples = reliable(inp.triples.select("user_id", "movie_id", "rating"))
+    triples = reuse(inp.triples.select("user_id", "movie_id", "rating"))
     profile = stats.dataset_profile(inp.ratings)
     model = als_ops.train_als(triples)
     als_ops.save_als(model, f"{work}/model")
@@ -348,7 +345,7 @@ def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_fitted_factors_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    triples = reliable(Inputs(spark, folder).triples)
+    triples = reuse(Inputs(spark, folder).triples)
     return als_ops.fitted_factors(als_ops.train_als(triples))
 
 

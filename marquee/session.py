@@ -81,3 +81,9 @@ def reliable(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def reuse(df):
+    """Cache ``df`` for several uses within one job (recomputed from lineage if a block is lost)."""
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.grammar import DECIMAL_NUMBER, EDGE_SPACE, RATING_LINE, SIGNED_INTEGER
+from marquee.functions.grammar import (DECIMAL_NUMBER, EDGE_SPACE, RATING_LINE, RATING_TRIPLE,
+                                      SIGNED_INTEGER)
 
 RATINGS_COLUMNS = ["line_id", "user_id", "movie_id", "rating", "ts"]
 
@@ -50,29 +51,21 @@ def import_ratings_rejects(rating_lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "line"))
 
 
-def scan_rating_triples(rating_lines: DataFrame, sep: str = ",") -> DataFrame:
+def scan_rating_triples(rating_lines: DataFrame) -> DataFrame:
     """Lenient positional read: ``(line_id, user_id, movie_id, rating)``.
 
-    Fields are split on ``sep`` and trimmed; a line counts when it has at
+    Fields are split on commas and trimmed; a line counts when it has at
     least three fields, the first two are integers in int range and the
-    third is a decimal number.  Further fields are ignored.
+    third is a decimal number.  Further fields are ignored.  One pattern
+    (:data:`~marquee.functions.grammar.RATING_TRIPLE`) tests a line and
+    cuts its three fields out in a single rewrite.
     """
-    fields = F.split(F.col("line"), sep if sep != "|" else "[|]", -1)
-
-    def field(i: int):
-        return F.regexp_replace(fields.getItem(i), EDGE_SPACE, "")
-
-    parsed = rating_lines.select(
-        "line_id",
-        F.size(fields).alias("_n"),
-        field(0).alias("_u"), field(1).alias("_m"), field(2).alias("_r"))
-    ok = ((F.col("_n") >= 3) & F.col("_u").rlike(SIGNED_INTEGER)
-          & F.col("_m").rlike(SIGNED_INTEGER) & F.col("_r").rlike(DECIMAL_NUMBER))
-    typed = parsed.where(ok).select(
-        "line_id",
-        F.col("_u").try_cast("int").alias("user_id"),
-        F.col("_m").try_cast("int").alias("movie_id"),
-        F.col("_r").cast("double").alias("rating"))
+    triple = F.split(F.regexp_replace(F.col("line"), "(?s)" + RATING_TRIPLE + ".*", "$1,$2,$3"), ",")
+    typed = (rating_lines.where(F.col("line").rlike(RATING_TRIPLE))
+             .select("line_id",
+                     triple.getItem(0).try_cast("int").alias("user_id"),
+                     triple.getItem(1).try_cast("int").alias("movie_id"),
+                     triple.getItem(2).cast("double").alias("rating")))
     return typed.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
 
 
