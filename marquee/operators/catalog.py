@@ -93,7 +93,9 @@ def label_with_first_rating(ranked: DataFrame, catalog: DataFrame, ratings: Data
 
     Ranks are kept as they were, so gaps show where movies dropped.
     """
-    firsts = first_ratings(ratings).withColumnRenamed("movie_id", item)
+    wanted = ranked.select(F.col(item).alias("movie_id")).distinct()
+    firsts = (first_ratings(ratings.join(wanted, "movie_id", "left_semi"))
+              .withColumnRenamed("movie_id", item))
     titles = catalog_titles(catalog).withColumnRenamed("movie_id", item)
     return ranked.join(firsts, item, "inner").join(titles, item, "left")
 
@@ -109,7 +111,7 @@ def movie_brief(movie_ids: DataFrame, movies: DataFrame, ratings: DataFrame,
     ids = movie_ids.select("movie_id").distinct()
     firsts = first_in_file_order(movies.select("movie_id", "line_id", "name", "genres"))
     crew = first_in_file_order(details.select("movie_id", "line_id", "director", "cast_names"))
-    shown = movie_avg_rating(ids, ratings)
+    shown = movie_avg_rating(ids, ratings.join(ids, "movie_id", "left_semi"))
     unknown_list = F.array(F.lit(UNKNOWN))
     return (ids.join(firsts, "movie_id", "left")
             .join(shown, "movie_id", "left")

@@ -28,6 +28,7 @@ from marquee.sources.links_feed import import_links, scan_links_csv
 from marquee.sources.movies_feed import import_movies, scan_catalog
 from marquee.sources.ratings_feed import (import_ratings, import_ratings_rejects,
                                           scan_rating_triples)
+from marquee.sources.sinks import write_and_read
 from marquee.sources.tables import Feeds
 
 
@@ -248,10 +249,9 @@ def upsert_latest_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "current_ratings")
     ratings = Inputs(spark, folder).ratings
     first = cell_ops.merge_latest(None, ratings)
-    first.write.parquet(f"{work}/v1")
-    again = cell_ops.merge_latest(spark.read.parquet(f"{work}/v1"), ratings)
-    again.write.parquet(f"{work}/v2")
-    return spark.read.parquet(f"{work}/v2")
+    saved = write_and_read(first, f"{work}/v1")
+    again = cell_ops.merge_latest(saved, ratings)
+    return write_and_read(again, f"{work}/v2")
 
 
 def normalize_factors_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,8 +323,7 @@ def als_recommend_all_users_query(spark: SparkSession, folder: str) -> DataFrame
     inp = Inputs(spark, folder)
     recs = recommend.als_recommend_all_users(inp.ratings, inp.als_user_factors,
                                              inp.als_item_factors)
-    recs.write.parquet(f"{work}/recommendations")
-    return spark.read.parquet(f"{work}/recommendations")
+    return write_and_read(recs, f"{work}/recommendations")
 
 
 def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +370,7 @@ def svd_recommend_unseen_all_users_query(spark: SparkSession, folder: str) -> Da
     inp = Inputs(spark, folder)
     recs = recommend.svd_recommend_all_users(inp.ratings, inp.svd_user_factors,
                                              inp.svd_item_factors)
-    recs.write.parquet(f"{work}/recommendations")
-    return spark.read.parquet(f"{work}/recommendations")
+    return write_and_read(recs, f"{work}/recommendations")
 
 
 def svd_audience_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,8 +396,7 @@ def svd_similar_all_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "svd_neighbours")
     items = Feeds(spark, folder).svd_item_factors
     table = recommend.svd_similar(items.select(F.col("movie_id").alias("seed_id")), items)
-    table.write.parquet(f"{work}/neighbours")
-    return spark.read.parquet(f"{work}/neighbours")
+    return write_and_read(table, f"{work}/neighbours")
 
 
 def svd_picks_report_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,8 +472,7 @@ def recommendations_json_query(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "recommendations_json")
     inp = Inputs(spark, folder, reuse=True)
     docs = recommend.recommendations_json(_bundle(inp), inp.requests)
-    docs.write.parquet(f"{work}/documents")
-    saved = spark.read.parquet(f"{work}/documents")
+    saved = write_and_read(docs, f"{work}/documents")
     saved.select("json").write.text(f"{work}/json")
     return saved
 
@@ -531,8 +527,7 @@ def serving_tables(spark: SparkSession, folder: str, work: str):
     inp = Inputs(spark, folder)
     saved = {}
     for name in ("ratings", "movies", "catalog", "details"):
-        getattr(inp, name).write.parquet(f"{work}/{name}")
-        saved[name] = spark.read.parquet(f"{work}/{name}")
+        saved[name] = write_and_read(getattr(inp, name), f"{work}/{name}")
     return ServingTables(ratings=saved["ratings"], movies=saved["movies"],
                          catalog=saved["catalog"], details=saved["details"],
                          als_users=inp.als_user_factors, als_items=inp.als_item_factors,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators.catalog import known_movies, known_users, movie_brief
 from marquee.operators.scoring import candidate_pairs, predict_pairs, top_n_scores
 from marquee.operators.stats import MIN_SUPPORT
+from marquee.session import reuse
 
 TOP_N = 10
 LIST_SIZE = 5
@@ -151,14 +152,16 @@ def recommend_all(requests: DataFrame, *, ratings: DataFrame, movies: DataFrame,
     its own lists.  ``resolved`` is the title resolution of ``requests``.
     """
     users = requests.select("user_id").distinct()
-    picks = svd_recommend(users, ratings, svd_users, svd_items, unseen=True)
+    # Each ranking feeds both the candidate set and its own list; caching the
+    # (at most ten rows per key) results keeps the scoring from running twice.
+    picks = reuse(svd_recommend(users, ratings, svd_users, svd_items, unseen=True))
     seeds = known_movies(resolved.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
-    similar = svd_similar(seeds, svd_items)
-    als = als_recommend(users, als_users, als_items)
+    similar = reuse(svd_similar(seeds, svd_items))
+    als = reuse(als_recommend(users, als_users, als_items))
 
     ids = (picks.select("movie_id").unionByName(similar.select("movie_id"))
            .unionByName(als.select("movie_id")).distinct())
-    briefs = movie_brief(ids, movies, ratings, details)
+    briefs = reuse(movie_brief(ids, movies, ratings, details))
 
     by_user = (brief_lists(picks.withColumn("list_no", F.lit(0)), "user_id", briefs)
                .unionByName(brief_lists(als.withColumn("list_no", F.lit(2)), "user_id", briefs)))

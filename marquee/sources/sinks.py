@@ -16,9 +16,15 @@ def write_table(df: DataFrame, path: str, mode: str = "error",
     out.write.mode(mode).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Load a table saved by :func:`write_table`."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Load a table saved by :func:`write_table` (with its schema, if known, to skip inference)."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Save ``df`` and return the saved table, read back with the schema it was written with."""
+    write_table(df, path, mode=mode)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def register_views(**tables: DataFrame) -> None:
@@ -34,8 +40,7 @@ def save_and_count(df: DataFrame, path: str, view: str | None = None,
     The count is taken from the written files, so it reports exactly what
     later jobs will read.
     """
-    write_table(df, path, mode=mode)
-    saved = read_table(df.sparkSession, path)
+    saved = write_and_read(df, path, mode=mode)
     if view:
         saved.createOrReplaceTempView(view)
     return saved, saved.count()

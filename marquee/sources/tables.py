@@ -14,17 +14,20 @@ FEED_TABLES = (
     "als_user_factors", "als_item_factors", "svd_user_factors", "svd_item_factors",
 )
 
-# Columns each loader keeps; naming them lets the scan read only these.
-FEED_COLUMNS = {
-    "rating_lines": ["line_id", "file_name", "line_no", "loaded_at", "line"],
-    "movie_lines": ["line_id", "line_no", "line"],
-    "link_lines": ["line_id", "line_no", "line"],
-    "credits": ["imdb_id", "role", "position", "person"],
-    "rating_requests": ["request_id", "user_id", "title_prefix", "requested_at"],
-    "als_user_factors": ["user_id", "features"],
-    "als_item_factors": ["movie_id", "features"],
-    "svd_user_factors": ["user_id", "features"],
-    "svd_item_factors": ["movie_id", "features", "offset"],
+# Declared schemas of the input tables.  Reading with a schema skips the
+# footer scan Spark otherwise runs to infer one, and prunes to these columns.
+FEED_SCHEMAS = {
+    "rating_lines": "line_id bigint, file_name string, line_no bigint, loaded_at timestamp, "
+                    "line string",
+    "movie_lines": "line_id bigint, line_no bigint, line string",
+    "link_lines": "line_id bigint, line_no bigint, line string",
+    "credits": "imdb_id bigint, role string, position int, person string",
+    "rating_requests": "request_id bigint, user_id int, title_prefix string, "
+                       "requested_at timestamp",
+    "als_user_factors": "user_id bigint, features array<float>",
+    "als_item_factors": "movie_id int, features array<float>",
+    "svd_user_factors": "user_id bigint, features array<double>",
+    "svd_item_factors": "movie_id int, features array<double>, offset double",
 }
 
 
@@ -33,10 +36,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load one input table from ``folder``."""
-    df = spark.read.parquet(table_path(folder, name))
-    cols = FEED_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    """Load one input table from ``folder`` with its declared schema."""
+    schema = FEED_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 class Feeds:

@@ -44,7 +44,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     An empty result (no batch written yet) has the given schema.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(f"{schema}, batch_id int").parquet(path)
     except Exception as err:  # nothing written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], f"{schema}, batch_id int")
