@@ -228,12 +228,13 @@ def movie_brief_query(spark: SparkSession, folder: str) -> DataFrame:
 # ---- rating cells and the SVD matrix ------------------------------------------------
 
 def prune_sparse_query(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_ops.prune_sparse(cell_ops.rating_cells(Inputs(spark, folder).ratings))
+    cells = reuse(cell_ops.rating_cells(Inputs(spark, folder).ratings))
+    return cell_ops.prune_sparse(cells)
 
 
 def mean_center_query(spark: SparkSession, folder: str) -> DataFrame:
-    cells = cell_ops.prune_sparse(cell_ops.rating_cells(Inputs(spark, folder).ratings))
-    return cell_ops.mean_center(cells)
+    cells = reuse(cell_ops.rating_cells(Inputs(spark, folder).ratings))
+    return cell_ops.mean_center(reuse(cell_ops.prune_sparse(cells)))
 
 
 def rating_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
