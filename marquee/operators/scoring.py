@@ -130,6 +130,16 @@ def _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off, ex_q, ex_c, n, metric
         common, qi, ci = np.intersect1d(q_ids, c_ids, assume_unique=True, return_indices=True)
         valid[qi, ci] = False
     approx[~valid] = -np.inf
+    if n is None:
+        rows, cols = np.nonzero(valid)
+        exact = _sequential_dot(q_mat[rows], c_mat[cols])
+        if c_off is not None:
+            exact = c_off[cols] + exact
+        if q_off is not None:
+            exact = q_off[rows] + exact
+        if metric == "cosine":
+            exact = exact / (q_norm[rows] * c_norm[cols])
+        return q_ids[rows], c_ids[cols], exact, np.zeros(len(rows), dtype=np.int32)
     if n < nc:
         kth = np.partition(approx, nc - n, axis=1)[:, nc - n]
     else:
@@ -219,7 +229,7 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
                  query_id: str, cand_id: str,
                  query_offset: str | None = None, cand_offset: str | None = None,
                  exclude: DataFrame | None = None, metric: str = "dot",
-                 exclude_self: bool = False,
+                 exclude_self: bool = False, keep_all: bool = False,
                  query_block: int = QUERY_BLOCK, cand_block: int = CANDIDATE_BLOCK,
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Top ``n`` candidates per query: ``(query_id, rank, cand_id, score)``.
@@ -230,6 +240,10 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     ``metric='cosine'`` all-zero vectors are dropped from both sides.
     Ranks run from 1 by descending score, ties by ascending candidate id.
     Ids must be unique on each side (factor tables are keyed by id).
+
+    With ``keep_all`` nothing is cut: every non-excluded pair is returned
+    with its exact score (``rank`` is then 0), which scores a whole pair
+    list with vectorised block products instead of per-row array functions.
     """
     spark = queries.sparkSession
     cosine = metric == "cosine"
@@ -273,11 +287,11 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     else:
         pairs = q_blocks.join(c_blocks, "cblk").repartition(n_pairs, "qblk", "cblk")
 
-    scorer = _make_block_scorer(n, metric, exclude_self, query_offset is not None,
-                                cand_offset is not None)
+    scorer = _make_block_scorer(None if keep_all else n, metric, exclude_self,
+                                query_offset is not None, cand_offset is not None)
     scored = pairs.select("q_ids", "q_flat", "q_off", "c_ids", "c_flat", "c_off",
                           "ex_q", "ex_c").mapInPandas(scorer, SCORED_SCHEMA)
-    if b_c > 1:
+    if b_c > 1 and not keep_all:
         scored = top_n(scored.drop("rank"), "qid", "score", "cid", n)
     return scored.select(F.col("qid").cast("int").alias(query_id), F.col("rank").cast("int"),
                          F.col("cid").cast("int").alias(cand_id), "score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import known_movies, known_users, movie_brief
-from marquee.operators.scoring import candidate_pairs, predict_pairs, top_n_scores
+from marquee.operators.scoring import top_n_scores
 from marquee.operators.stats import MIN_SUPPORT
 from marquee.session import reuse
 
@@ -100,14 +100,15 @@ def scores_with_support(users: DataFrame, ratings: DataFrame, catalog: DataFrame
     """ALS scores of every unrated, well-supported catalogued movie for each user.
 
     The support filter runs before the pairs are formed, so unsupported
-    movies are never paired or scored.
+    movies are never paired or scored.  Pairs are scored block by block
+    (every pair kept, exact scores) rather than one array expression per row.
     """
-    support = supported_movies(ratings, catalog, min_count)
-    movies = support.join(als_items.select("movie_id"), "movie_id", "left_semi")
-    asked = users.select("user_id").distinct().join(als_users.select(F.col("user_id").cast("int")),
-                                                    "user_id", "left_semi")
-    pairs = candidate_pairs(asked, movies, exclude=_rated_pairs(ratings, asked))
-    scored = predict_pairs(pairs, als_users, als_items, score_col="score")
+    support = reuse(supported_movies(ratings, catalog, min_count))
+    asked = users.select("user_id").distinct()
+    queries = als_users.join(asked, "user_id", "left_semi")
+    candidates = als_items.join(support, "movie_id", "left_semi")
+    scored = top_n_scores(queries, candidates, 0, query_id="user_id", cand_id="movie_id",
+                          exclude=_rated_pairs(ratings, asked), keep_all=True)
     return scored.join(support, "movie_id").select("user_id", "movie_id", "score", "n_ratings")
 
 

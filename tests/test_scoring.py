@@ -134,3 +134,17 @@ def test_dense_index_numbers_without_gaps(spark):
     ids = spark.createDataFrame([(x,) for x in [50, 7, 7, 300, 12, 99, 1000, 3]], "k int")
     got = sorted((r.k, r.idx) for r in dense_index(ids.repartition(5), "k", "idx").collect())
     assert got == list(zip([3, 7, 12, 50, 99, 300, 1000], range(7)))
+
+
+def test_keep_all_scores_every_pair(spark, vectors):
+    q_ids, q, c_ids, c = vectors
+    exclude = {(int(q_ids[i]), int(c_ids[j])) for i in range(0, 37, 2) for j in range(0, 53, 5)}
+    ex = spark.createDataFrame(sorted(exclude), "user_id int, movie_id int")
+    got = top_n_scores(frame(spark, q_ids, q, "user_id"), frame(spark, c_ids, c, "movie_id"), 0,
+                       query_id="user_id", cand_id="movie_id", exclude=ex, keep_all=True,
+                       query_block=7, cand_block=11)
+    rows = sorted((r.user_id, r.movie_id, r.score) for r in got.collect())
+    want = sorted((int(qi), int(ci), fold(q[i], c[j]))
+                  for i, qi in enumerate(q_ids) for j, ci in enumerate(c_ids)
+                  if (int(qi), int(ci)) not in exclude)
+    assert rows == want
