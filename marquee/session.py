@@ -7,6 +7,7 @@ all executors, so the files survive the loss of any one machine.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,11 @@ def build_session(master: str | None = None, app_name: str = "marquee",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: a machine-local default would not survive
-    the loss of an executor.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``.  In
+    local mode (one machine, so any folder is shared by every executor) a
+    fresh temporary folder is used when neither is set; on a cluster the
+    setting is required, since a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
@@ -77,6 +83,7 @@ def reliable(df):
     in one pass instead of two.
     """
     from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
