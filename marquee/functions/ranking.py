@@ -43,15 +43,16 @@ def dense_index(ids: DataFrame, col: str, index_col: str, checkpoint: bool = Tru
     ``monotonically_increasing_id``), and a table with one row per partition
     turns positions into global numbers.  That table holds as many rows as
     there are partitions, so broadcasting it is safe.  The numbered
-    partitions are checkpointed so both uses read the same rows.
+    partitions are cached so both uses read the same rows (the numbering is
+    deterministic, so a recomputed block gets the same numbers).
     """
     distinct = ids.select(col).where(F.col(col).isNotNull()).distinct()
     ranged = (distinct.repartitionByRange(col).sortWithinPartitions(col)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     if checkpoint:
-        from marquee.session import reliable
-        ranged = reliable(ranged)
+        from marquee.session import reuse
+        ranged = reuse(ranged)
     local = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
