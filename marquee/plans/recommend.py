@@ -59,16 +59,20 @@ def svd_audience(movie_ids: DataFrame, ratings: DataFrame, svd_users: DataFrame,
                         query_offset="offset", exclude=exclude)
 
 
-def svd_similar(seeds: DataFrame, svd_items: DataFrame, n: int = TOP_N) -> DataFrame:
-    """``(seed_id, rank, movie_id, score)``: the ``n`` movies with the highest cosine to each seed.
+def svd_similar(seeds: DataFrame, svd_items: DataFrame, n: int = TOP_N,
+                normalize: bool = True, include_self: bool = False) -> DataFrame:
+    """``(seed_id, rank, movie_id, score)``: the ``n`` movies most similar to each seed.
 
-    All-zero vectors take no part; a seed is never its own neighbour.
+    Similarity is the cosine of the movie vectors (all-zero vectors take no
+    part), or their plain dot product with ``normalize=False``.  A seed is
+    not its own neighbour unless ``include_self``.
     """
     queries = (svd_items.join(seeds.select(F.col("seed_id").alias("movie_id")).distinct(),
                               "movie_id", "left_semi")
                .withColumnRenamed("movie_id", "seed_id"))
     return top_n_scores(queries, svd_items, n, query_id="seed_id", cand_id="movie_id",
-                        metric="cosine", exclude_self=True)
+                        metric="cosine" if normalize else "dot",
+                        exclude_self=not include_self)
 
 
 def als_recommend(users: DataFrame, als_users: DataFrame, als_items: DataFrame,

@@ -14,6 +14,8 @@ number of input files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +53,18 @@ def import_ratings_rejects(rating_lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "line"))
 
 
-def scan_rating_triples(rating_lines: DataFrame) -> DataFrame:
+def scan_rating_triples(rating_lines: DataFrame, sep: str = ",") -> DataFrame:
     """Lenient positional read: ``(line_id, user_id, movie_id, rating)``.
 
-    Fields are split on commas and trimmed; a line counts when it has at
+    Fields are split on ``sep`` (a comma by default) and trimmed; a line counts when it has at
     least three fields, the first two are integers in int range and the
     third is a decimal number.  Further fields are ignored.  One pattern
     (:data:`~marquee.functions.grammar.RATING_TRIPLE`) tests a line and
     cuts its three fields out in a single rewrite.
     """
-    triple = F.split(F.regexp_replace(F.col("line"), "(?s)" + RATING_TRIPLE + ".*", "$1,$2,$3"), ",")
-    typed = (rating_lines.where(F.col("line").rlike(RATING_TRIPLE))
+    pattern = RATING_TRIPLE if sep == "," else RATING_TRIPLE.replace(",", re.escape(sep))
+    triple = F.split(F.regexp_replace(F.col("line"), "(?s)" + pattern + ".*", "$1,$2,$3"), ",")
+    typed = (rating_lines.where(F.col("line").rlike(pattern))
              .select("line_id",
                      triple.getItem(0).try_cast("int").alias("user_id"),
                      triple.getItem(1).try_cast("int").alias("movie_id"),

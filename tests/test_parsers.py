@@ -102,3 +102,10 @@ def test_enrichment_round_trip(spark):
     assert enriched["3"].director == "" and len(enriched["3"].cast_names) == 9
     parsed = import_details(details_lines(enrich_details(scan_links_csv(links), cdf)))
     assert {r.movie_id for r in parsed.collect()} == {1}
+
+
+def test_rating_triples_with_another_separator(spark):
+    texts = ["1;16;4;1", "2;17;3.5", "3,18,4.0,1", " 4 ; 19 ; 2.5 ;x"]
+    got = {r.line_id: (r.user_id, r.movie_id, r.rating)
+           for r in scan_rating_triples(lines(spark, texts), sep=";").collect()}
+    assert got == {0: (1, 16, 4.0), 1: (2, 17, 3.5), 3: (4, 19, 2.5)}

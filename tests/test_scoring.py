@@ -148,3 +148,13 @@ def test_keep_all_scores_every_pair(spark, vectors):
                   for i, qi in enumerate(q_ids) for j, ci in enumerate(c_ids)
                   if (int(qi), int(ci)) not in exclude)
     assert rows == want
+
+
+def test_similarity_by_dot_product_with_self(spark, vectors):
+    from marquee.plans.recommend import svd_similar
+    _, _, c_ids, c = vectors
+    items = frame(spark, c_ids, c, "movie_id")
+    seeds = spark.createDataFrame([(int(i),) for i in c_ids[:6]], "seed_id int")
+    got = svd_similar(seeds, items, 4, normalize=False, include_self=True)
+    rows = sorted(tuple(r) for r in got.select("seed_id", "rank", "movie_id", "score").collect())
+    assert rows == brute_force(c_ids[:6], c[:6], c_ids, c, 4)
