@@ -118,18 +118,52 @@ def monthly_rating_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
                          (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
 
 
-def start_upsert_latest_ratings(lines: DataFrame, paths: StreamPaths, **trigger) -> StreamingQuery:
-    """Merge each micro-batch's latest rating per pair into the current-rating log."""
+CURRENT_SCHEMA = "user_id int, movie_id int, rating double, ts bigint, line_id bigint"
+COMPACT_EVERY = 10
+
+
+def start_upsert_latest_ratings(lines: DataFrame, paths: StreamPaths,
+                                compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
+    """Merge each micro-batch's latest rating per pair into the current-rating table.
+
+    Every batch logs its own per-pair winners under ``batch_id=N``.  Every
+    ``compact_every`` batches the table is compacted: the latest committed
+    snapshot and the logs after it are merged into a new snapshot, and only
+    then is a one-row commit marker written for it.  Readers use the latest
+    committed snapshot plus the logs after it, so a compaction that dies
+    half-way is ignored and a replayed batch rewrites the same files.
+    """
     out = paths.table("current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_ratings(import_ratings(batch)), out, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_current_ratings(batch.sparkSession, paths, batch_id)
 
     return start(lines, handle, paths.checkpoint, **trigger)
 
 
-def current_ratings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current-rating table: the merge of every batch written so far."""
-    log = read_batches(spark, paths.table("current"),
-                       "user_id int, movie_id int, rating double, ts bigint, line_id bigint")
+def _committed_snapshot(spark: SparkSession, paths: StreamPaths, upto: int | None) -> int | None:
+    commits = read_batches(spark, paths.table("snapshot_commits"), "upto int")
+    if upto is not None:
+        commits = commits.where(F.col("batch_id") <= upto)
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+def current_ratings(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
+    """The current-rating table, as of batch ``upto`` (default: every batch written so far)."""
+    snap_id = _committed_snapshot(spark, paths, upto)
+    log = read_batches(spark, paths.table("current"), CURRENT_SCHEMA)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    if snap_id is not None:
+        log = log.where(F.col("batch_id") > snap_id)
+        snapshot = read_batches(spark, paths.table("snapshot"), CURRENT_SCHEMA)
+        log = log.unionByName(snapshot.where(F.col("batch_id") == snap_id))
     return latest_ratings(log.drop("batch_id"))
+
+
+def compact_current_ratings(spark: SparkSession, paths: StreamPaths, upto: int) -> None:
+    """Write the table as of batch ``upto`` as a snapshot, then commit it."""
+    write_batch(current_ratings(spark, paths, upto), paths.table("snapshot"), upto)
+    write_batch(spark.createDataFrame([(upto,)], "upto int"), paths.table("snapshot_commits"), upto)
