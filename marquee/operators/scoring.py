@@ -260,9 +260,22 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     b_q = max(1, min(b_q, n_q, max(1, MAX_BLOCK_PAIRS // b_c)))
     n_pairs = b_q * b_c
 
-    q_blocks = (_blocks(q, b_q, "q", query_offset is not None)
-                .withColumn("cblk", F.explode(F.sequence(F.lit(0), F.lit(b_c - 1)))))
-    q_blocks = q_blocks.repartition(n_pairs, "qblk", "cblk")
+    vector_bytes = (vector_len + 2) * 8
+    q_blocks = _blocks(q, b_q, "q", query_offset is not None)
+    c_blocks = _blocks(c, b_c, "c", cand_offset is not None)
+
+    def every(n_blocks: int):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))
+
+    if n_c * vector_bytes <= broadcast_limit:
+        # Candidates fit everywhere: query blocks stay put, one row per candidate block.
+        stream, side, side_key = q_blocks.withColumn("cblk", every(b_c)), c_blocks, "cblk"
+    elif n_q * vector_bytes <= broadcast_limit:
+        # Few queries, many candidates: candidate blocks stream, query blocks are broadcast.
+        stream, side, side_key = c_blocks.withColumn("qblk", every(b_q)), q_blocks, "qblk"
+    else:
+        stream, side, side_key = q_blocks.withColumn("cblk", every(b_c)), None, None
+    stream = stream.repartition(n_pairs, "qblk", "cblk")
     if exclude is not None:
         ex = (exclude.select(F.col(query_id).cast("bigint").alias("_q"),
                              F.col(cand_id).cast("bigint").alias("_c"))
@@ -275,17 +288,15 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
                       F.transform("_ex", lambda r: r["_q"]).alias("ex_q"),
                       F.transform("_ex", lambda r: r["_c"]).alias("ex_c"))
               .repartition(n_pairs, "qblk", "cblk"))
-        q_blocks = q_blocks.join(ex, ["qblk", "cblk"], "left")
+        stream = stream.join(ex, ["qblk", "cblk"], "left")
     else:
-        q_blocks = (q_blocks.withColumn("ex_q", F.lit(None).cast("array<bigint>"))
-                    .withColumn("ex_c", F.lit(None).cast("array<bigint>")))
-
-    c_blocks = _blocks(c, b_c, "c", cand_offset is not None)
-    c_bytes = n_c * (vector_len + 2) * 8
-    if c_bytes <= broadcast_limit:
-        pairs = q_blocks.join(F.broadcast(c_blocks), "cblk")
+        stream = (stream.withColumn("ex_q", F.lit(None).cast("array<bigint>"))
+                  .withColumn("ex_c", F.lit(None).cast("array<bigint>")))
+    if side is not None:
+        pairs = stream.join(F.broadcast(side), side_key)
     else:
-        pairs = q_blocks.join(c_blocks, "cblk").repartition(n_pairs, "qblk", "cblk")
+        # Neither side fits: candidate blocks are shuffled to their block pairs too.
+        pairs = stream.join(c_blocks, "cblk").repartition(n_pairs, "qblk", "cblk")
 
     scorer = _make_block_scorer(None if keep_all else n, metric, exclude_self,
                                 query_offset is not None, cand_offset is not None)

@@ -69,14 +69,22 @@ def vectors():
     return np.arange(100, 137), q, np.arange(1, 54), c
 
 
+# Broadcast limits (bytes) that select each way of pairing blocks for these inputs
+# (37 query and 53 candidate vectors of length 6): candidate blocks broadcast,
+# query blocks broadcast, or both sides shuffled.
+PAIRING = {"broadcast candidates": 1 << 30, "broadcast queries": 37 * 64 + 1, "shuffle both": 1}
+
+
 @pytest.mark.parametrize("blocks", [(1024, 4096), (5, 7)])
-def test_dot_top_n_with_exclusions(spark, vectors, blocks):
+@pytest.mark.parametrize("pairing", sorted(PAIRING))
+def test_dot_top_n_with_exclusions(spark, vectors, blocks, pairing):
     q_ids, q, c_ids, c = vectors
     exclude = {(int(q_ids[i]), int(c_ids[j])) for i in range(0, 37, 3) for j in range(0, 53, 4)}
     ex = spark.createDataFrame(sorted(exclude), "user_id int, movie_id int")
     got = top_n_scores(frame(spark, q_ids, q, "user_id"), frame(spark, c_ids, c, "movie_id"), 10,
                        query_id="user_id", cand_id="movie_id", exclude=ex,
-                       query_block=blocks[0], cand_block=blocks[1])
+                       query_block=blocks[0], cand_block=blocks[1],
+                       broadcast_limit=PAIRING[pairing])
     rows = sorted(tuple(r) for r in got.select("user_id", "rank", "movie_id", "score").collect())
     assert rows == brute_force(q_ids, q, c_ids, c, 10, exclude=exclude)
 
