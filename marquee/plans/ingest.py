@@ -17,7 +17,7 @@ from marquee.sources.details_feed import details_lines, export_details_csv, impo
 from marquee.sources.links_feed import import_links, scan_links_csv
 from marquee.sources.movies_feed import import_movies
 from marquee.sources.ratings_feed import import_ratings, import_ratings_rejects
-from marquee.sources.sinks import save_and_count, write_table
+from marquee.sources.sinks import save_and_count
 
 
 LOG = logging.getLogger("marquee.ingest")
@@ -88,4 +88,4 @@ def ingest_counts(ratings: DataFrame, movies: DataFrame, links: DataFrame,
 
 __all__ = ["Imported", "ingest_counts", "run_enrich_details", "run_import_details",
            "run_import_links", "run_import_movies", "run_import_ratings",
-           "run_quarantine_ratings", "write_table"]
+           "run_quarantine_ratings"]

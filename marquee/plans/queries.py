@@ -20,14 +20,13 @@ from marquee.operators import stats
 from marquee.operators import svd as svd_ops
 from marquee.operators.credits import enrich_details, first_director as _first_director
 from marquee.operators.credits import top_cast as _top_cast
-from marquee.operators.scoring import candidate_pairs, predict_pairs, top_n_scores
+from marquee.operators.scoring import candidate_pairs, predict_pairs
 from marquee.plans import evaluate, ingest, recommend
 from marquee.session import ensure_checkpoint_dir, reuse, run_folder
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
 from marquee.sources.movies_feed import import_movies, scan_catalog
-from marquee.sources.ratings_feed import (import_ratings, import_ratings_rejects,
-                                          scan_rating_triples)
+from marquee.sources.ratings_feed import import_ratings, scan_rating_triples
 from marquee.sources.sinks import write_and_read
 from marquee.sources.tables import Feeds
 
