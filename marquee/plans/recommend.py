@@ -7,6 +7,8 @@ share the work.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,12 +159,16 @@ def recommend_all(requests: DataFrame, *, ratings: DataFrame, movies: DataFrame,
     its own lists.  ``resolved`` is the title resolution of ``requests``.
     """
     users = requests.select("user_id").distinct()
+    seeds = known_movies(resolved.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
+    # The three rankings are independent: each sizes its inputs with a small
+    # job, so they are prepared from separate threads and their jobs overlap.
     # Each ranking feeds both the candidate set and its own list; caching the
     # (at most ten rows per key) results keeps the scoring from running twice.
-    picks = reuse(svd_recommend(users, ratings, svd_users, svd_items, unseen=True))
-    seeds = known_movies(resolved.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
-    similar = reuse(svd_similar(seeds, svd_items))
-    als = reuse(als_recommend(users, als_users, als_items))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        picks_f = pool.submit(svd_recommend, users, ratings, svd_users, svd_items, unseen=True)
+        similar_f = pool.submit(svd_similar, seeds, svd_items)
+        als_f = pool.submit(als_recommend, users, als_users, als_items)
+        picks, similar, als = (reuse(f.result()) for f in (picks_f, similar_f, als_f))
 
     ids = (picks.select("movie_id").unionByName(similar.select("movie_id"))
            .unionByName(als.select("movie_id")).distinct())
