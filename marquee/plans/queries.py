@@ -8,6 +8,7 @@ return what they saved, read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -331,12 +332,14 @@ def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
     work = _work(spark, "als_model")
     inp = Inputs(spark, folder)
     triples = reuse(inp.triples.select("user_id", "movie_id", "rating"))
-    profile = stats.dataset_profile(inp.ratings)
-    model = als_ops.train_als(triples)
-    als_ops.save_als(model, f"{work}/model")
-    reloaded = als_ops.load_als(f"{work}/model")
-    error = als_ops.training_error(reloaded, triples).first()
-    counts = profile.first()
+    # The profile of the strict ratings table is independent of the fit.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        profile = pool.submit(lambda: stats.dataset_profile(inp.ratings).first())
+        model = als_ops.train_als(triples)
+        als_ops.save_als(model, f"{work}/model")
+        reloaded = als_ops.load_als(f"{work}/model")
+        error = als_ops.training_error(reloaded, triples).first()
+        counts = profile.result()
     return spark.createDataFrame(
         [(counts["n_ratings"], counts["n_users"], counts["n_movies"], reloaded.rank, error["mse"])],
         "n_ratings bigint, n_users bigint, n_movies bigint, rank int, mse double")
