@@ -20,6 +20,9 @@ Returned scores are exact cosines.
 
 Below ``exact_below`` movies the flat blocked search of every pair is
 cheaper than clustering, and its result is exact, so it is used instead.
+The same holds when the cluster bounds prune poorly (vectors without
+cluster structure): if round 2 would probe more than ``MAX_PROBE_SHARE`` of
+all (seed, cluster) pairs, the exact search runs instead.
 """
 
 from __future__ import annotations
@@ -36,13 +39,16 @@ from pyspark.sql import functions as F
 from marquee.functions.ranking import top_n
 from marquee.functions.vectors import as_double_array, is_zero_vector, norm, scale
 from marquee.operators.scoring import CANDIDATE_BLOCK, QUERY_BLOCK, SCORED_SCHEMA, _make_block_scorer
-from marquee.session import reliable
+from marquee.session import reliable, reuse
 
 N_NEIGHBOURS = 10
 FIRST_PROBES = 2
 RADIUS_QUANTILE = 0.9
 SEED = 42
 EXACT_BELOW = 50_000
+# Largest share of all (seed, cluster) pairs the second round may probe
+# before the exact search is used instead.
+MAX_PROBE_SHARE = 0.25
 
 
 def _sub_blocks(counts: dict[int, int], size: int) -> dict[int, int]:
@@ -187,7 +193,14 @@ def approx_similar(items: DataFrame, n: int = N_NEIGHBOURS, n_clusters: int | No
                .select(F.col("qid").alias("seed_id"),
                        F.when(F.col("_m") >= n, F.col("_t")).alias("t")))
     with_t = seeds.join(reached, "seed_id", "left")
-    second_round = _probe_rows(with_t, centres, radii, first_probes, threshold=True)
+    second_round = reuse(_probe_rows(with_t, centres, radii, first_probes, threshold=True))
+    if second_round.count() > MAX_PROBE_SHARE * n_items * k:
+        # The bounds prune too little for clustering to pay (vectors without
+        # cluster structure): the flat exact search is cheaper and exact.
+        second_round.unpersist()
+        from marquee.plans.recommend import svd_similar
+        exact = svd_similar(vectors.select(F.col("movie_id").alias("seed_id")), vectors, n)
+        return exact.select("seed_id", "movie_id", "rank", "score")
     round_two = _grouped_scores(second_round, members, n)
     best = top_n(round_one.unionByName(round_two), "qid", "score", "cid", n)
     return best.select(F.col("qid").cast("int").alias("seed_id"),

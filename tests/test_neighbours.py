@@ -10,7 +10,9 @@ from marquee.sources import Feeds
 
 
 @pytest.mark.parametrize("quantile", [0.9, 1.0])
-def test_inverted_file_search_recall(spark, small_dir, quantile):
+def test_inverted_file_search_recall(spark, small_dir, quantile, monkeypatch):
+    import marquee.plans.neighbours as nb
+    monkeypatch.setattr(nb, "MAX_PROBE_SHARE", 1.0)  # keep the clustered search on
     items = Feeds(spark, small_dir).svd_item_factors
     got = approx_similar(items, radius_quantile=quantile, exact_below=0, n_clusters=5).toPandas()
     exact = svd_similar(items.withColumnRenamed("movie_id", "seed_id").select("seed_id"),
@@ -35,3 +37,14 @@ def test_small_catalogs_use_the_exact_search(spark, small_dir):
                         items).toPandas()
     assert sorted(zip(got.seed_id, got.movie_id, got["rank"])) == \
         sorted(zip(exact.seed_id, exact.movie_id, exact["rank"]))
+
+
+def test_poor_pruning_falls_back_to_the_exact_search(spark, small_dir, monkeypatch):
+    import marquee.plans.neighbours as nb
+    monkeypatch.setattr(nb, "MAX_PROBE_SHARE", 0.0)
+    items = Feeds(spark, small_dir).svd_item_factors
+    got = nb.approx_similar(items, exact_below=0, n_clusters=5).toPandas()
+    exact = svd_similar(items.withColumnRenamed("movie_id", "seed_id").select("seed_id"),
+                        items).toPandas()
+    assert sorted(zip(got.seed_id, got.movie_id, got["rank"], got.score)) == \
+        sorted(zip(exact.seed_id, exact.movie_id, exact["rank"], exact.score))
