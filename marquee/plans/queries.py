@@ -559,3 +559,10 @@ def holdout_ranking_quality_query(spark: SparkSession, folder: str) -> DataFrame
     """Hit rate at ten of ALS and SVD lists on each user's held-out latest rating."""
     ensure_checkpoint_dir(spark)
     return evaluate.holdout_ranking_quality(Inputs(spark, folder, reuse=True).ratings)
+
+
+def neighbour_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each movie's ten SVD neighbours that are also its ten nearest by ALS vectors."""
+    ensure_checkpoint_dir(spark)
+    feeds = Feeds(spark, folder)
+    return evaluate.neighbour_overlap(feeds.svd_item_factors, feeds.als_item_factors)
