@@ -121,10 +121,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """
     spark = docs.sparkSession
     marks = write_and_read(fingerprints(docs, words, seed), run_folder(spark, "fingerprints"))
-    classes = marks.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    classes = write_and_read(marks.groupBy("bits").agg(F.min("doc_id").alias("first_id")),
+                             run_folder(spark, "fingerprint-classes"))
     labels = component_labels(spanning_links(near_links(classes.where("first_id is not null"), max_bits)))
-    named = (classes.join(labels, F.col("first_id") == F.col("node"), "left")
-             .select("bits", F.coalesce("component", "first_id").alias("component_id")))
+    # Written, so that the last join is one of two plain scans: Spark then splits a hot fingerprint.
+    named = write_and_read(classes.join(labels, F.col("first_id") == F.col("node"), "left")
+                           .select("bits", F.coalesce("component", "first_id").alias("component_id")),
+                           run_folder(spark, "fingerprint-groups"))
     return marks.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
