@@ -114,7 +114,10 @@ def count_tokens(docs: DataFrame, cache_path: str, path: str | None = None) -> D
     (distinct.select("digest", "text").mapInArrow(run, "digest binary, n_tokens bigint")
      .withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_path))
-    return marks.join(cached(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Written, so that the last join is one of two plain scans: Spark then splits a hot text's digest.
+    counts = write_and_read(cached().join(marks.select("digest").distinct(), "digest", "left_semi"),
+                            run_folder(spark, "token-counts"))
+    return marks.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_counts_query(spark: SparkSession, folder: str) -> DataFrame:
