@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,21 +97,22 @@ def severity_grades(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, t
     return out
 
 
-def fit_severity(texts: list[str | None], toxic: list[int], grades: int = GRADES,
-                 steps: int = 300, shrink: float = 2e-3) -> SeverityModel:
-    """Fit the shared weights and thresholds to labelled texts (a bounded sample).
+def fit_severity(bags: pa.Table, grades: int = GRADES, steps: int = 300,
+                 shrink: float = 2e-3) -> SeverityModel:
+    """Fit the shared weights and thresholds to a bounded sample.
 
-    Words seen in fewer than five texts carry no weight.  Without any toxic
-    (or any clean) example nothing can be learnt, and every text gets
-    severity 0.
+    ``bags`` has one row per text: ``buckets`` and ``counts`` (lists, as
+    :func:`word_counts` makes them) and ``toxic``, 0 or 1.  Words seen in
+    fewer than five texts carry no weight.  Without any toxic (or any clean)
+    example nothing can be learnt, and every text gets severity 0.
     """
-    flags = np.array(toxic, dtype=bool)
+    flags = bags["toxic"].to_numpy().astype(bool)
     if flags.all() or not flags.any():
         return SeverityModel({}, (40.0,) * grades)
-    bags = [word_counts(t) for t in texts]
-    rows = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    buckets = np.array([k for b in bags for k in b], dtype=np.int64)
-    values = np.array([v for b in bags for v in b.values()])
+    sizes = pa.compute.list_value_length(bags["buckets"]).to_numpy()
+    rows = np.repeat(np.arange(len(flags), dtype=np.int32), sizes)
+    buckets = pa.compute.list_flatten(bags["buckets"]).to_numpy()
+    values = pa.compute.list_flatten(bags["counts"]).to_numpy()
     target = severity_grades(rows, buckets, values, flags, grades)
     kept, columns, seen = np.unique(buckets, return_inverse=True, return_counts=True)
     frequent = seen[columns] >= 5
@@ -119,10 +122,10 @@ def fit_severity(texts: list[str | None], toxic: list[int], grades: int = GRADES
     above = (target[:, None] >= np.arange(1, grades + 1)).astype(float)
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, cuts)]
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights=values * weights[columns], minlength=len(bags))
+        score = np.bincount(rows, weights=values * weights[columns], minlength=len(flags))
         error = 1 / (1 + np.exp(-np.clip(score[:, None] - cuts, -40, 40))) - above
         slope = np.bincount(columns, weights=values * error.sum(axis=1)[rows], minlength=len(kept))
-        for x, gradient, (first, second) in ((weights, slope / len(bags), state[0]),
+        for x, gradient, (first, second) in ((weights, slope / len(flags), state[0]),
                                              (cuts, -error.mean(axis=0), state[1])):
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient ** 2 - second)
@@ -135,9 +138,22 @@ def fit_severity(texts: list[str | None], toxic: list[int], grades: int = GRADES
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> SeverityModel:
-    """Fit on at most about ``max_rows`` labelled documents (``labels.toxic``, 0 or 1)."""
-    sample = labelled_sample(docs, labels, "toxic", max_rows).select("text", "label").toPandas()
-    return fit_severity(list(sample["text"]), list(sample["label"]))
+    """Fit on at most about ``max_rows`` labelled documents (``labels.toxic``, 0 or 1).
+
+    Texts become word counts in the tasks; the driver gathers only those of
+    the bounded sample.
+    """
+    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [word_counts(t) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0), "buckets": pa.array([list(c) for c in counts], pa.list_(pa.int32())),
+                "counts": pa.array([list(c.values()) for c in counts], pa.list_(pa.float32())),
+                "toxic": batch.column(2)})
+
+    rows = (labelled_sample(docs, labels, "toxic", max_rows).select("doc_id", "text", "label")
+            .mapInArrow(bags, "doc_id bigint, buckets array<int>, counts array<float>, toxic int").toArrow())
+    return fit_severity(rows.sort_by("doc_id"))     # the fit must not depend on scheduling
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_at: float = REJECT_AT) -> DataFrame:
