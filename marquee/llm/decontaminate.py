@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.joins import broadcast_if_small
 from marquee.session import run_folder
 from marquee.sources.sinks import write_and_read
 from marquee.sources.tables import read_feed
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BROADCAST_ROWS = 500_000    # most rows of two or three numbers that are broadcast
 
 
 def text_words(text: Column) -> Column:
@@ -42,11 +42,6 @@ def shingles(words: Column, size: int = SHINGLE_WORDS, hashed: bool = False) ->
     return F.when(count > 0, F.transform(F.slice(words, 1, F.greatest(count, F.lit(0))), at))
 
 
-def _small(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a written table if it has at most ``limit`` rows, else leave the join to Spark."""
-    return F.broadcast(table) if table.count() <= limit else table
-
-
 def item_sketches(items: DataFrame, threshold: float = THRESHOLD, size: int = SHINGLE_WORDS) -> DataFrame:
     """``(item_id, needed, hash)``: the MinHash sketch of each item and the matches it needs."""
     hashes = (items.select("item_id", text_words(F.col("text")).alias("words"))
@@ -79,14 +74,15 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
     hashes = words.select("doc_id", F.explode(F.filter(
         shingles(F.col("words"), size, True), lambda h: h <= highest)).alias("hash"))
     candidates = write_and_read(
-        hashes.join(_small(sketches.select("hash", "item_id").distinct()), "hash")
+        hashes.join(broadcast_if_small(sketches.select("hash", "item_id").distinct()), "hash")
         .select("doc_id", "item_id").distinct(), run_folder(spark, "contained-candidates"))
 
     # Exact check of the candidates on the shingles themselves.
     wanted = (items.select("item_id", text_words(F.col("text")).alias("words"))
               .select("item_id", F.array_distinct(shingles(F.col("words"), size)).alias("item_shingles"))
               .where("item_shingles is not null"))
-    found = (docs.join(_small(candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))), "doc_id")
+    by_doc = candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))
+    found = (docs.join(broadcast_if_small(by_doc), "doc_id")
              .select("doc_id", "item_ids", text_words(F.col("text")).alias("words"))
              .select("doc_id", "item_ids", F.array_distinct(shingles(F.col("words"), size)).alias("doc_shingles"))
              .select("doc_id", "doc_shingles", F.explode("item_ids").alias("item_id")))
@@ -98,8 +94,9 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a test item; rows without an id stay."""
-    return docs.join(contained_items(docs, items).select("doc_id").distinct(),
-                     "doc_id", "left_anti").select(*docs.columns)
+    found = write_and_read(contained_items(docs, items).select("doc_id").distinct(),
+                           run_folder(docs.sparkSession, "contaminated"))
+    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
 
 
 def contamination_query(spark: SparkSession, folder: str) -> DataFrame:

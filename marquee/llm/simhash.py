@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import component_labels, spanning_links
+from marquee.llm.joins import broadcast_if_small
 from marquee.session import run_folder
 from marquee.sources.sinks import write_and_read
 from marquee.sources.tables import read_feed
@@ -144,8 +145,8 @@ def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS,
                                                    F.count(F.lit(1)).alias("copies")),
                             run_folder(spark, "near-duplicates"))
     repeated = groups.where("doc_id = component_id and copies > 1").select("doc_id")
-    kept = docs.join(groups.where("doc_id <> component_id or copies > 1").select("doc_id"),
-                     "doc_id", "left_anti").select(*docs.columns)
+    apart = groups.where("doc_id <> component_id or copies > 1").select("doc_id")
+    kept = docs.join(broadcast_if_small(apart), "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
     return kept.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
