@@ -45,7 +45,8 @@ QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
 # Largest candidate side (bytes of vectors) that is broadcast to every task.
 BROADCAST_LIMIT = 256 * 1024 * 1024
-MAX_BLOCK_PAIRS = 20000
+# Most shuffle partitions; beyond it each task scores several block pairs, one after the other.
+MAX_TASKS = 20000
 
 SCORED_SCHEMA = "qid bigint, cid bigint, score double, rank int"
 
@@ -257,8 +258,8 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     parallelism = spark.sparkContext.defaultParallelism
     b_c = max(1, math.ceil(n_c / cand_block))
     b_q = max(math.ceil(n_q / query_block), math.ceil(2 * parallelism / b_c))
-    b_q = max(1, min(b_q, n_q, max(1, MAX_BLOCK_PAIRS // b_c)))
-    n_pairs = b_q * b_c
+    b_q = max(1, min(b_q, n_q))
+    n_pairs = min(b_q * b_c, MAX_TASKS)
 
     vector_bytes = (vector_len + 2) * 8
     q_blocks = _blocks(q, b_q, "q", query_offset is not None)

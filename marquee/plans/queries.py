@@ -22,7 +22,7 @@ from marquee.operators import svd as svd_ops
 from marquee.operators.credits import enrich_details, first_director as _first_director
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs
-from marquee.plans import evaluate, ingest, recommend
+from marquee.plans import evaluate, ingest, profiles, recommend
 from marquee.session import ensure_checkpoint_dir, reuse, run_folder
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
@@ -490,36 +490,36 @@ def _stream_paths(spark: SparkSession, job: str):
 def stream_import_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ratings feed into the ratings table and the quarantine."""
     from marquee.streaming import ratings as rs
-    from marquee.streaming.sinks import run_to_completion
+    from marquee.streaming.sinks import run_to_completion, table_source
     paths = _stream_paths(spark, "stream_import_ratings")
-    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    lines = rs.rating_lines_stream(spark, table_source(folder, "rating_lines"))
     run_to_completion(rs.start_import_ratings(lines, paths))
     return rs.imported_ratings(spark, paths)
 
 
 def stream_movie_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.streaming import ratings as rs
-    from marquee.streaming.sinks import run_to_completion
+    from marquee.streaming.sinks import run_to_completion, table_source
     paths = _stream_paths(spark, "stream_movie_rating_stats")
-    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    lines = rs.rating_lines_stream(spark, table_source(folder, "rating_lines"))
     run_to_completion(rs.start_movie_rating_stats(lines, paths))
     return rs.movie_rating_stats(spark, paths)
 
 
 def stream_monthly_rating_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.streaming import ratings as rs
-    from marquee.streaming.sinks import run_to_completion
+    from marquee.streaming.sinks import run_to_completion, table_source
     paths = _stream_paths(spark, "stream_monthly_rating_counts")
-    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    lines = rs.rating_lines_stream(spark, table_source(folder, "rating_lines"))
     run_to_completion(rs.start_monthly_rating_counts(lines, paths))
     return rs.monthly_rating_counts(spark, paths)
 
 
 def stream_upsert_latest_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.streaming import ratings as rs
-    from marquee.streaming.sinks import run_to_completion
+    from marquee.streaming.sinks import run_to_completion, table_source
     paths = _stream_paths(spark, "stream_upsert_latest_ratings")
-    lines = rs.rating_lines_stream(spark, folder, "rating_lines.parquet")
+    lines = rs.rating_lines_stream(spark, table_source(folder, "rating_lines"))
     run_to_completion(rs.start_upsert_latest_ratings(lines, paths))
     return rs.current_ratings(spark, paths)
 
@@ -540,10 +540,10 @@ def serving_tables(spark: SparkSession, folder: str, work: str):
 def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the request feed in micro-batches with the three described lists."""
     from marquee.streaming import requests as rq
-    from marquee.streaming.sinks import run_to_completion
+    from marquee.streaming.sinks import run_to_completion, table_source
     paths = _stream_paths(spark, "stream_recommend_requests")
     tables = serving_tables(spark, folder, paths.table("static"))
-    stream = rq.requests_stream(spark, folder, "rating_requests.parquet")
+    stream = rq.requests_stream(spark, table_source(folder, "rating_requests"))
     run_to_completion(rq.start_recommend_requests(stream, tables, paths))
     return rq.answers(spark, paths)
 
@@ -566,3 +566,16 @@ def neighbour_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     feeds = Feeds(spark, folder)
     return evaluate.neighbour_overlap(feeds.svd_item_factors, feeds.als_item_factors)
+
+
+def user_genre_affinity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and genre: number and mean of their ratings."""
+    inp = Inputs(spark, folder)
+    return profiles.user_genre_affinity(inp.ratings, inp.movies)
+
+
+def cold_start_popular_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A first list for requesting users without ratings or factors."""
+    inp = Inputs(spark, folder)
+    return profiles.cold_start_popular(inp.requests, inp.ratings, inp.catalog,
+                                       inp.als_user_factors, inp.svd_user_factors)

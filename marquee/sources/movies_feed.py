@@ -38,10 +38,11 @@ def scan_catalog(movie_lines: DataFrame) -> DataFrame:
     """
     fields = F.from_csv(F.col("line"), "c0 STRING, c1 STRING",
                         {"escape": '"', "mode": "PERMISSIVE"})
-    return (movie_lines.select("line_id", fields.alias("f"))
+    return (movie_lines.select("line_id", "line", fields.alias("f"))
             .select("line_id",
                     F.col("f.c0").try_cast("int").alias("movie_id"),
-                    F.col("f.c1").alias("title"))
+                    # The parser gives null for an empty field; only a missing one has no title.
+                    F.coalesce("f.c1", F.when(F.contains("line", F.lit(",")), "")).alias("title"))
             .where(F.col("movie_id").isNotNull()))
 
 

@@ -101,9 +101,16 @@ def movie_rating_stats(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def rating_month(ts: str = "ts"):
-    """Calendar month ``YYYY-MM`` of epoch seconds in UTC, independent of the session zone."""
-    day = F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
-    return F.date_format(day, "yyyy-MM")
+    """Calendar month ``YYYY-MM`` of epoch seconds in UTC, independent of the session zone.
+
+    The calendar repeats every 146,097 days (400 years), so a time beyond the
+    range of dates is looked up within its period and keeps its own year.
+    """
+    days = F.expr(f"{ts} div 86400 - if({ts} % 86400 < 0, 1, 0)")
+    day = F.date_from_unix_date(F.pmod(days, F.lit(146_097)).cast("int"))
+    year = F.year(day) + F.floor(days / 146_097) * 400
+    return F.concat_ws("-", F.when(year.between(0, 9999), F.lpad(year.cast("string"), 4, "0"))
+                       .otherwise(year.cast("string")), F.date_format(day, "MM"))
 
 
 def start_monthly_rating_counts(lines: DataFrame, paths: StreamPaths, **trigger) -> StreamingQuery:

@@ -33,6 +33,14 @@ def read_landing(spark: SparkSession, folder: str, schema: str, pattern: str | N
     return reader.parquet(folder)
 
 
+def table_source(folder: str, name: str) -> str:
+    """Where to stream a table of ``folder`` from, whether it is one file or a folder of part files.
+
+    Streams take a plain path for a folder; as a pattern it also matches a file.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=N``, replacing a previous attempt."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ def test_aggregates_under_skew(spark):
         best = max((t, ln) for ln, uu, mm, _, t in rows if uu == u and mm == m)
         assert (ts, line) == best
     kept = prune_sparse(rating_cells(ratings), 30).select("movie_id").distinct().collect()
-    assert {r.movie_id for r in kept} <= set(range(80))
+    cells = {(u, m) for _, u, m, _, _ in rows}
+    per_movie, per_user = Counter(m for _, m in cells), Counter(u for u, _ in cells)
+    assert {r.movie_id for r in kept} == {m for u, m in cells if per_movie[m] >= 30 and per_user[u] >= 30}
 
 
 def test_unseen_picks_for_a_user_who_rated_nearly_everything(spark):
