@@ -29,7 +29,7 @@ from marquee.llm.vocabulary import PLAIN_WORD, in_byte_alphabet, tokenizer_path
 from marquee.sources.tables import read_feed
 
 VOCABULARY = "word_bpe_49k.json"
-MEMO_PIECES = 300_000       # most pieces that one worker remembers
+MEMO_PIECES = 200_000       # most pieces that one worker remembers
 # Control characters that Python's split() takes for white space and Unicode does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
