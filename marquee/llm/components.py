@@ -81,5 +81,6 @@ def component_labels(links: DataFrame) -> DataFrame:
                          .where("src <> dst").distinct())
         after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if after == before:
-            return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            return (links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+                    .union(links.select("dst", "dst").distinct()))
         before = after

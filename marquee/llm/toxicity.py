@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from marquee.llm.samples import labelled_sample
 from marquee.sources.tables import read_feed
 
-SAMPLE_ROWS = 8_000     # most labelled documents that a fit reads
+SAMPLE_ROWS = 12_000    # most labelled documents that a fit reads
 BUCKETS = 1 << 20
+EVIDENCE = 12.0         # least G statistic of a word that carries a weight
 GRADES = 3              # grades above clean
-REJECT_AT = 0.5         # expected severity from which a document is rejected
+REJECT_AT = 0.3         # expected severity from which a document is rejected
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -97,13 +98,32 @@ def severity_grades(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, t
     return out
 
 
+def telling_words(buckets: np.ndarray, rows: np.ndarray, toxic: np.ndarray, least: float = EVIDENCE) -> np.ndarray:
+    """Hashed words whose presence depends on toxicity, by the likelihood-ratio statistic G.
+
+    Most words of a corpus are rare; given a weight each, they would let the
+    model learn its sample by heart.
+    """
+    kept, columns = np.unique(buckets, return_inverse=True)
+    with_word = np.bincount(columns, minlength=len(kept)).astype(float)
+    both = np.bincount(columns, weights=toxic[rows], minlength=len(kept))
+    n, n_toxic = len(toxic), toxic.sum()
+    g = np.zeros(len(kept))
+    for seen, total, share in ((both, with_word, n_toxic / n), (with_word - both, with_word, 1 - n_toxic / n),
+                               (n_toxic - both, n - with_word, n_toxic / n),
+                               (n - n_toxic - with_word + both, n - with_word, 1 - n_toxic / n)):
+        expected = total * share
+        g += 2 * np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
+    return kept[g >= least]
+
+
 def fit_severity(bags: pa.Table, grades: int = GRADES, steps: int = 300,
-                 shrink: float = 2e-3) -> SeverityModel:
+                 shrink: float = 5e-3) -> SeverityModel:
     """Fit the shared weights and thresholds to a bounded sample.
 
     ``bags`` has one row per text: ``buckets`` and ``counts`` (lists, as
-    :func:`word_counts` makes them) and ``toxic``, 0 or 1.  Words seen in
-    fewer than five texts carry no weight.  Without any toxic (or any clean)
+    :func:`word_counts` makes them) and ``toxic``, 0 or 1.  Only words that
+    tell toxic from clean texts carry a weight.  Without any toxic (or any clean)
     example nothing can be learnt, and every text gets severity 0.
     """
     flags = bags["toxic"].to_numpy().astype(bool)
@@ -114,9 +134,9 @@ def fit_severity(bags: pa.Table, grades: int = GRADES, steps: int = 300,
     buckets = pa.compute.list_flatten(bags["buckets"]).to_numpy()
     values = pa.compute.list_flatten(bags["counts"]).to_numpy()
     target = severity_grades(rows, buckets, values, flags, grades)
-    kept, columns, seen = np.unique(buckets, return_inverse=True, return_counts=True)
-    frequent = seen[columns] >= 5
-    rows, columns, values = rows[frequent], columns[frequent], values[frequent]
+    kept = telling_words(buckets, rows, flags)
+    telling = np.isin(buckets, kept)
+    rows, columns, values = rows[telling], np.searchsorted(kept, buckets[telling]), values[telling]
 
     weights, cuts = np.zeros(len(kept)), np.linspace(2.0, 4.0, grades)
     above = (target[:, None] >= np.arange(1, grades + 1)).astype(float)
