@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_n(df: DataFrame, key: str, score: str, item: str, n: int,
+def top_n(df: DataFrame, key: str | list[str], score: str, item: str, n: int,
           rank_col: str = "rank") -> DataFrame:
     """Keep the ``n`` highest ``score`` rows per ``key``, numbered from 1."""
     w = Window.partitionBy(key).orderBy(F.col(score).desc(), F.col(item).asc())

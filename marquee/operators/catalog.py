@@ -31,19 +31,29 @@ def resolve_title(requests: DataFrame, movies: DataFrame,
     """
     asked = (requests.select(F.col("title_prefix").alias("prefix"))
              .where(F.col("prefix").isNotNull()).distinct())
+    return look_up_title(requests, title_index(movies, asked), default_id)
+
+
+def title_index(movies: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """``(prefix, hit)``: the lowest movie id per name prefix, for the ``asked`` prefixes or for all."""
     names = movies.select("movie_id", "name").where(F.col("name").isNotNull())
     prefixes = names.select(
         "movie_id",
         F.explode(F.sequence(F.lit(0), F.length("name"))).alias("_len"),
         "name")
-    index = (prefixes.select("movie_id", F.expr("substring(name, 1, _len)").alias("prefix"))
-             .join(asked, "prefix", "left_semi")
-             .groupBy("prefix").agg(F.min("movie_id").alias("_hit")))
+    index = prefixes.select("movie_id", F.expr("substring(name, 1, _len)").alias("prefix"))
+    if asked is not None:
+        index = index.join(asked, "prefix", "left_semi")
+    return index.groupBy("prefix").agg(F.min("movie_id").alias("hit"))
+
+
+def look_up_title(requests: DataFrame, index: DataFrame, default_id: int = DEFAULT_MOVIE_ID) -> DataFrame:
+    """Resolve each request's title prefix with an index made by :func:`title_index`."""
     resolved = requests.select("request_id", F.col("title_prefix").alias("prefix"))
     return (resolved.join(index, "prefix", "left")
             .select("request_id",
-                    F.coalesce("_hit", F.lit(default_id)).cast("int").alias("movie_id"),
-                    F.col("_hit").isNotNull().alias("matched")))
+                    F.coalesce("hit", F.lit(default_id)).cast("int").alias("movie_id"),
+                    F.col("hit").isNotNull().alias("matched")))
 
 
 def lookup_movies(table: DataFrame, movie_ids: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ computed without materialising all pairs:
    (ascending candidate id) agree with it bit for bit.
 5. With more than one candidate block, a ranking window merges the
    per-block winners (at most ``n`` per query per block).
+
+With a ``group`` column (a genre, a cluster) queries only meet candidates of
+their own group: the group joins the block numbers as a key.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
@@ -54,17 +57,19 @@ SCORED_SCHEMA = "qid bigint, cid bigint, score double, rank int"
 _PERSISTED: list[DataFrame] = []
 
 
-def _persist_and_size(*frames: DataFrame) -> list[tuple[DataFrame, int, int]]:
-    """Cache each frame; return it with its row count and vector length (one job for all)."""
+def _persist_and_size(groups: list[str], *frames: DataFrame) -> list[tuple[DataFrame, Row]]:
+    """Cache each frame; return it with its rows, groups, largest group and vector length (one job for all)."""
     cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames]
     _PERSISTED.extend(cached)
     sizes = None
     for i, df in enumerate(cached):
-        one = df.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"),
-                     F.max(F.size("_f")).alias("k"))
+        one = (df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("_f")).alias("k"))
+               .agg(F.lit(i).alias("i"), F.coalesce(F.sum("rows"), F.lit(0)).alias("n"),
+                    F.count(F.lit(1)).alias("groups"), F.max("rows").alias("largest"),
+                    F.coalesce(F.max("k"), F.lit(0)).alias("length")))
         sizes = one if sizes is None else sizes.unionByName(one)
-    found = {r["i"]: (int(r["n"]), int(r["k"] or 0)) for r in sizes.collect()}
-    return [(df, *found[i]) for i, df in enumerate(cached)]
+    found = {r["i"]: r for r in sizes.collect()}
+    return [(df, found[i]) for i, df in enumerate(cached)]
 
 
 def release() -> None:
@@ -173,7 +178,7 @@ def _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off, ex_q, ex_c, n, metric
 
 
 def _make_block_scorer(n: int, metric: str, exclude_self: bool, q_has_off: bool,
-                       c_has_off: bool):
+                       c_has_off: bool, grouped: bool):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -194,19 +199,20 @@ def _make_block_scorer(n: int, metric: str, exclude_self: bool, q_has_off: bool,
                     ex_c = np.asarray(row.ex_c, dtype=np.int64)
                 qid, cid, sc, rk = _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off,
                                                 ex_q, ex_c, n, metric, exclude_self)
-                out.append(pd.DataFrame({"qid": qid, "cid": cid, "score": sc, "rank": rk}))
+                found = pd.DataFrame({"qid": qid, "cid": cid, "score": sc, "rank": rk})
+                out.append(found.assign(grp=row.grp) if grouped else found)
             if out:
                 yield pd.concat(out, ignore_index=True)
     return score
 
 
-def _blocks(df: DataFrame, n_blocks: int, prefix: str, with_offset: bool) -> DataFrame:
+def _blocks(df: DataFrame, n_blocks: int, prefix: str, with_offset: bool, groups: list[str]) -> DataFrame:
     """Group ``(_id, _f[, _o])`` rows into hash blocks of sorted ids and a flat matrix."""
     fields = ["_id", "_f"] + (["_o"] if with_offset else [])
     grouped = (df.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.lit(n_blocks)))
-               .groupBy("_blk")
+               .groupBy(*groups, "_blk")
                .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_rows")))
-    cols = [F.col("_blk").alias(f"{prefix}blk"),
+    cols = [*groups, F.col("_blk").alias(f"{prefix}blk"),
             F.transform("_rows", lambda r: r["_id"]).alias(f"{prefix}_ids"),
             F.flatten(F.transform("_rows", lambda r: r["_f"])).alias(f"{prefix}_flat")]
     if with_offset:
@@ -216,10 +222,13 @@ def _blocks(df: DataFrame, n_blocks: int, prefix: str, with_offset: bool) -> Dat
     return grouped.select(*cols)
 
 
-def _prepare(df: DataFrame, id_col: str, offset_col: str | None, drop_zero: bool) -> DataFrame:
+def _prepare(df: DataFrame, id_col: str, offset_col: str | None, drop_zero: bool,
+             group: str | None) -> DataFrame:
     cols = [F.col(id_col).cast("bigint").alias("_id"), as_double_array("features").alias("_f")]
     if offset_col:
         cols.append(F.col(offset_col).cast("double").alias("_o"))
+    if group:
+        cols.append(F.col(group).cast("string").alias("grp"))
     out = df.select(*cols).where(F.col("_id").isNotNull())
     if drop_zero:
         out = out.where(~is_zero_vector("_f"))
@@ -230,7 +239,7 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
                  query_id: str, cand_id: str,
                  query_offset: str | None = None, cand_offset: str | None = None,
                  exclude: DataFrame | None = None, metric: str = "dot",
-                 exclude_self: bool = False, keep_all: bool = False,
+                 exclude_self: bool = False, keep_all: bool = False, group: str | None = None,
                  query_block: int = QUERY_BLOCK, cand_block: int = CANDIDATE_BLOCK,
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Top ``n`` candidates per query: ``(query_id, rank, cand_id, score)``.
@@ -245,25 +254,34 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     With ``keep_all`` nothing is cut: every non-excluded pair is returned
     with its exact score (``rank`` is then 0), which scores a whole pair
     list with vectorised block products instead of per-row array functions.
+
+    With ``group``, the name of a column of ``queries``, ``candidates`` and
+    ``exclude``, a query row is ranked against the candidates of its own
+    group only and the result starts with that column (as a string).  Ids
+    then need to be unique within a group.
     """
     spark = queries.sparkSession
     cosine = metric == "cosine"
-    (q, n_q, _), (c, n_c, vector_len) = _persist_and_size(
-        _prepare(queries, query_id, query_offset, cosine),
-        _prepare(candidates, cand_id, cand_offset, cosine))
-    out_schema = f"{query_id} int, rank int, {cand_id} int, score double"
+    groups = ["grp"] if group else []
+    (q, q_size), (c, c_size) = _persist_and_size(
+        groups, _prepare(queries, query_id, query_offset, cosine, group),
+        _prepare(candidates, cand_id, cand_offset, cosine, group))
+    n_q, n_c = q_size["n"], c_size["n"]
+    out_schema = (f"{group} string, " if group else "") + f"{query_id} int, rank int, {cand_id} int, score double"
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], out_schema)
 
     parallelism = spark.sparkContext.defaultParallelism
-    b_c = max(1, math.ceil(n_c / cand_block))
-    b_q = max(math.ceil(n_q / query_block), math.ceil(2 * parallelism / b_c))
+    b_c = max(1, math.ceil(c_size["largest"] / cand_block))
+    b_q = max(math.ceil(q_size["largest"] / query_block),
+              math.ceil(2 * parallelism / (b_c * q_size["groups"])))
     b_q = max(1, min(b_q, n_q))
-    n_pairs = min(b_q * b_c, MAX_TASKS)
+    n_pairs = min(b_q * b_c * q_size["groups"], MAX_TASKS)
 
-    vector_bytes = (vector_len + 2) * 8
-    q_blocks = _blocks(q, b_q, "q", query_offset is not None)
-    c_blocks = _blocks(c, b_c, "c", cand_offset is not None)
+    vector_bytes = (c_size["length"] + 2) * 8
+    q_blocks = _blocks(q, b_q, "q", query_offset is not None, groups)
+    c_blocks = _blocks(c, b_c, "c", cand_offset is not None, groups)
+    pair_key = [*groups, "qblk", "cblk"]
 
     def every(n_blocks: int):
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))
@@ -276,36 +294,37 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
         stream, side, side_key = c_blocks.withColumn("qblk", every(b_q)), q_blocks, "qblk"
     else:
         stream, side, side_key = q_blocks.withColumn("cblk", every(b_c)), None, None
-    stream = stream.repartition(n_pairs, "qblk", "cblk")
+    stream = stream.repartition(n_pairs, *pair_key)
     if exclude is not None:
         ex = (exclude.select(F.col(query_id).cast("bigint").alias("_q"),
-                             F.col(cand_id).cast("bigint").alias("_c"))
+                             F.col(cand_id).cast("bigint").alias("_c"),
+                             *([F.col(group).cast("string").alias("grp")] if group else []))
               .where(F.col("_q").isNotNull() & F.col("_c").isNotNull())
               .withColumn("qblk", F.pmod(F.xxhash64("_q"), F.lit(b_q)))
               .withColumn("cblk", F.pmod(F.xxhash64("_c"), F.lit(b_c)))
-              .groupBy("qblk", "cblk")
+              .groupBy(*pair_key)
               .agg(F.collect_set(F.struct("_q", "_c")).alias("_ex"))
-              .select("qblk", "cblk",
+              .select(*pair_key,
                       F.transform("_ex", lambda r: r["_q"]).alias("ex_q"),
                       F.transform("_ex", lambda r: r["_c"]).alias("ex_c"))
-              .repartition(n_pairs, "qblk", "cblk"))
-        stream = stream.join(ex, ["qblk", "cblk"], "left")
+              .repartition(n_pairs, *pair_key))
+        stream = stream.join(ex, pair_key, "left")
     else:
         stream = (stream.withColumn("ex_q", F.lit(None).cast("array<bigint>"))
                   .withColumn("ex_c", F.lit(None).cast("array<bigint>")))
     if side is not None:
-        pairs = stream.join(F.broadcast(side), side_key)
+        pairs = stream.join(F.broadcast(side), [*groups, side_key])
     else:
         # Neither side fits: candidate blocks are shuffled to their block pairs too.
-        pairs = stream.join(c_blocks, "cblk").repartition(n_pairs, "qblk", "cblk")
+        pairs = stream.join(c_blocks, [*groups, "cblk"]).repartition(n_pairs, *pair_key)
 
     scorer = _make_block_scorer(None if keep_all else n, metric, exclude_self,
-                                query_offset is not None, cand_offset is not None)
-    scored = pairs.select("q_ids", "q_flat", "q_off", "c_ids", "c_flat", "c_off",
-                          "ex_q", "ex_c").mapInPandas(scorer, SCORED_SCHEMA)
+                                query_offset is not None, cand_offset is not None, group is not None)
+    scored = pairs.select(*groups, "q_ids", "q_flat", "q_off", "c_ids", "c_flat", "c_off", "ex_q", "ex_c").mapInPandas(
+        scorer, SCORED_SCHEMA + (", grp string" if group else ""))
     if b_c > 1 and not keep_all:
-        scored = top_n(scored.drop("rank"), "qid", "score", "cid", n)
-    return scored.select(F.col("qid").cast("int").alias(query_id), F.col("rank").cast("int"),
+        scored = top_n(scored.drop("rank"), [*groups, "qid"], "score", "cid", n)
+    return scored.select(*([F.col("grp").alias(group)] if group else []), F.col("qid").cast("int").alias(query_id), F.col("rank").cast("int"),
                          F.col("cid").cast("int").alias(cand_id), "score")
 
 

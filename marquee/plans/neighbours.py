@@ -13,16 +13,10 @@ maximum radius (``radius_quantile=1``) no neighbour can be missed; a lower
 quantile ignores the outlying members of a cluster when bounding it and
 trades a little recall for fewer scored pairs.
 
-Scoring reuses the blocked NumPy scorer of :mod:`marquee.operators.scoring`
-inside each cluster (split into sub-blocks of bounded size), so no task
-holds more than one block pair and no pair list is ever materialised.
-Returned scores are exact cosines.
-
-Below ``exact_below`` movies the flat blocked search of every pair is
-cheaper than clustering, and its result is exact, so it is used instead.
-The same holds when the cluster bounds prune poorly (vectors without
-cluster structure): if round 2 would probe more than ``MAX_PROBE_SHARE`` of
-all (seed, cluster) pairs, the exact search runs instead.
+Both rounds use the blocked scorer of :mod:`marquee.operators.scoring` with
+the cluster as group, so no task holds more than one block pair and no pair
+list is ever materialised.  Returned scores are exact cosines.  Vectors
+without cluster structure prune little; they cost more time, not recall.
 """
 
 from __future__ import annotations
@@ -38,68 +32,13 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ranking import top_n
 from marquee.functions.vectors import as_double_array, is_zero_vector, norm, scale
-from marquee.operators.scoring import CANDIDATE_BLOCK, QUERY_BLOCK, SCORED_SCHEMA, _make_block_scorer
-from marquee.session import reliable, reuse
+from marquee.operators.scoring import top_n_scores
+from marquee.session import reliable
 
 N_NEIGHBOURS = 10
 FIRST_PROBES = 2
 RADIUS_QUANTILE = 0.9
 SEED = 42
-EXACT_BELOW = 50_000
-# Largest share of all (seed, cluster) pairs the second round may probe
-# before the exact search is used instead.
-MAX_PROBE_SHARE = 0.25
-
-
-def _sub_blocks(counts: dict[int, int], size: int) -> dict[int, int]:
-    return {g: max(1, math.ceil(n / size)) for g, n in counts.items()}
-
-
-def _lookup(mapping: dict[int, int], col: str):
-    """A column holding ``mapping[col]`` (the mapping has one entry per cluster)."""
-    pairs = [x for g, v in sorted(mapping.items()) for x in (F.lit(int(g)), F.lit(int(v)))]
-    return F.element_at(F.create_map(*pairs), F.col(col)) if pairs else F.lit(1)
-
-
-def _grouped_scores(probes: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` members per seed among the clusters each seed probes.
-
-    ``probes``: ``(seed_id, features, cluster)``; ``members``: ``(movie_id,
-    features, cluster)``.  Returns ``(qid, cid, score)`` rows, at most ``n``
-    per seed and block pair.
-    """
-    spark = probes.sparkSession
-    c_counts = {r["cluster"]: r["n"] for r in
-                members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    q_counts = {r["cluster"]: r["n"] for r in
-                probes.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not c_counts or not q_counts:
-        return spark.createDataFrame([], SCORED_SCHEMA)
-    c_sub, q_sub = _sub_blocks(c_counts, CANDIDATE_BLOCK), _sub_blocks(q_counts, QUERY_BLOCK)
-
-    def blocks(df: DataFrame, id_col: str, subs: dict[int, int], prefix: str) -> DataFrame:
-        keyed = df.withColumn("_sub", F.pmod(F.xxhash64(F.col(id_col).cast("bigint")),
-                                             _lookup(subs, "cluster")))
-        grouped = keyed.groupBy("cluster", "_sub").agg(
-            F.array_sort(F.collect_list(F.struct(F.col(id_col).cast("bigint").alias("_id"),
-                                                 F.col("features").alias("_f")))).alias("_rows"))
-        return grouped.select(
-            "cluster", F.col("_sub").alias(f"{prefix}sub"),
-            F.transform("_rows", lambda r: r["_id"]).alias(f"{prefix}_ids"),
-            F.flatten(F.transform("_rows", lambda r: r["_f"])).alias(f"{prefix}_flat"))
-
-    q_blocks = (blocks(probes, "seed_id", q_sub, "q")
-                .withColumn("csub", F.explode(F.sequence(F.lit(0), _lookup(c_sub, "cluster") - 1))))
-    c_blocks = blocks(members, "movie_id", c_sub, "c")
-    n_pairs = max(1, sum(q_sub[g] * c_sub.get(g, 0) for g in q_sub))
-    pairs = (q_blocks.join(c_blocks, ["cluster", "csub"])
-             .repartition(min(n_pairs, 20000), "cluster", "qsub", "csub")
-             .select("q_ids", "q_flat", F.lit(None).cast("array<double>").alias("q_off"),
-                     "c_ids", "c_flat", F.lit(None).cast("array<double>").alias("c_off"),
-                     F.lit(None).cast("array<bigint>").alias("ex_q"),
-                     F.lit(None).cast("array<bigint>").alias("ex_c")))
-    scorer = _make_block_scorer(n, "cosine", True, False, False)
-    return pairs.mapInPandas(scorer, SCORED_SCHEMA).drop("rank")
 
 
 def _probe_rows(seeds: DataFrame, centres: np.ndarray, radii: np.ndarray, first: int,
@@ -137,9 +76,15 @@ def _probe_rows(seeds: DataFrame, centres: np.ndarray, radii: np.ndarray, first:
     return seeds.mapInPandas(probe, "seed_id bigint, features array<double>, cluster int")
 
 
+def _scores_in_clusters(probes: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """``(seed_id, movie_id, score)``: the ``n`` best members of each cluster a seed probes."""
+    return top_n_scores(probes, members, n, query_id="seed_id", cand_id="movie_id", metric="cosine",
+                        exclude_self=True, group="cluster").select("seed_id", "movie_id", "score")
+
+
 def approx_similar(items: DataFrame, n: int = N_NEIGHBOURS, n_clusters: int | None = None,
                    first_probes: int = FIRST_PROBES, radius_quantile: float = RADIUS_QUANTILE,
-                   seed: int = SEED, exact_below: int = EXACT_BELOW) -> DataFrame:
+                   seed: int = SEED) -> DataFrame:
     """``(seed_id, movie_id, rank, score)``: approximate ``n`` nearest movies by cosine."""
     spark = items.sparkSession
     vectors = (items.select(F.col("movie_id").cast("int").alias("movie_id"),
@@ -151,10 +96,6 @@ def approx_similar(items: DataFrame, n: int = N_NEIGHBOURS, n_clusters: int | No
     n_items = unit.count()
     if n_items < 2:
         return spark.createDataFrame([], "seed_id int, movie_id int, rank int, score double")
-    if n_items < exact_below:
-        from marquee.plans.recommend import svd_similar
-        exact = svd_similar(vectors.select(F.col("movie_id").alias("seed_id")), vectors, n)
-        return exact.select("seed_id", "movie_id", "rank", "score")
     k = n_clusters or max(1, min(n_items, round(math.sqrt(n_items))))
     model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="u", predictionCol="cluster").fit(unit)
     centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
@@ -187,22 +128,11 @@ def approx_similar(items: DataFrame, n: int = N_NEIGHBOURS, n_clusters: int | No
 
     seeds = members.select(F.col("movie_id").cast("bigint").alias("seed_id"), "features")
     first_round = _probe_rows(seeds, centres, radii, first_probes, threshold=False)
-    round_one = reliable(_grouped_scores(first_round, members, n))
-    reached = (top_n(round_one, "qid", "score", "cid", n)
-               .groupBy("qid").agg(F.count(F.lit(1)).alias("_m"), F.min("score").alias("_t"))
-               .select(F.col("qid").alias("seed_id"),
-                       F.when(F.col("_m") >= n, F.col("_t")).alias("t")))
-    with_t = seeds.join(reached, "seed_id", "left")
-    second_round = reuse(_probe_rows(with_t, centres, radii, first_probes, threshold=True))
-    if second_round.count() > MAX_PROBE_SHARE * n_items * k:
-        # The bounds prune too little for clustering to pay (vectors without
-        # cluster structure): the flat exact search is cheaper and exact.
-        second_round.unpersist()
-        from marquee.plans.recommend import svd_similar
-        exact = svd_similar(vectors.select(F.col("movie_id").alias("seed_id")), vectors, n)
-        return exact.select("seed_id", "movie_id", "rank", "score")
-    round_two = _grouped_scores(second_round, members, n)
-    best = top_n(round_one.unionByName(round_two), "qid", "score", "cid", n)
-    return best.select(F.col("qid").cast("int").alias("seed_id"),
-                       F.col("cid").cast("int").alias("movie_id"),
-                       F.col("rank").cast("int"), "score")
+    round_one = reliable(_scores_in_clusters(first_round, members, n))
+    reached = (top_n(round_one, "seed_id", "score", "movie_id", n)
+               .groupBy("seed_id").agg(F.count(F.lit(1)).alias("_m"), F.min("score").alias("_t"))
+               .select("seed_id", F.when(F.col("_m") >= n, F.col("_t")).alias("t")))
+    second_round = _probe_rows(seeds.join(reached, "seed_id", "left"), centres, radii, first_probes, threshold=True)
+    round_two = _scores_in_clusters(second_round, members, n)
+    return (top_n(round_one.unionByName(round_two), "seed_id", "score", "movie_id", n)
+            .select("seed_id", "movie_id", F.col("rank").cast("int").alias("rank"), "score"))

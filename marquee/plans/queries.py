@@ -456,6 +456,12 @@ def compare_svd_als_query(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.compare_svd_als(Inputs(spark, folder, reuse=True).ratings)
 
 
+def tune_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of six ALS settings; the best one is fitted on all ratings and saved."""
+    work = _work(spark, "tuned_als_model")
+    return evaluate.tune_als(Inputs(spark, folder, reuse=True).ratings, f"{work}/model")
+
+
 # ---- the request answer -------------------------------------------------------------
 
 def _bundle(inp: Inputs) -> DataFrame:
@@ -470,6 +476,24 @@ def recommend_all_query(spark: SparkSession, folder: str) -> DataFrame:
     return _bundle(Inputs(spark, folder, reuse=True))
 
 
+def train_and_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save both models, reload them, and answer all requests from the reloaded models."""
+    work = _work(spark, "train_and_recommend")
+    inp = Inputs(spark, folder, reuse=True)
+    triples = reuse(inp.triples.select("user_id", "movie_id", "rating"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = [pool.submit(lambda: als_ops.save_als(als_ops.train_als(triples), f"{work}/als")),
+                pool.submit(lambda: svd_ops.save_svd(svd_ops.train_svd(triples), f"{work}/svd"))]
+        for fit in fits:
+            fit.result()
+    als_users, als_items = als_ops.als_factor_tables(als_ops.load_als(f"{work}/als"))
+    svd = svd_ops.load_svd(spark, f"{work}/svd")
+    return recommend.recommend_all(
+        inp.requests, ratings=inp.ratings, movies=inp.movies, catalog=inp.catalog, details=inp.details,
+        als_users=als_users, als_items=als_items, svd_users=svd_ops.without_noise(svd.user_factors),
+        svd_items=svd_ops.without_noise(svd.item_factors), resolved=inp.resolved, with_score=True)
+
+
 def recommendations_json_query(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all requests and write one JSON document per request as text."""
     work = _work(spark, "recommendations_json")
@@ -525,16 +549,12 @@ def stream_upsert_latest_ratings_query(spark: SparkSession, folder: str) -> Data
 
 
 def serving_tables(spark: SparkSession, folder: str, work: str):
-    """Parse and save the static inputs of the request answer once, and read them back."""
-    from marquee.streaming.requests import ServingTables
-    inp = Inputs(spark, folder)
-    saved = {}
-    for name in ("ratings", "movies", "catalog", "details"):
-        saved[name] = write_and_read(getattr(inp, name), f"{work}/{name}")
-    return ServingTables(ratings=saved["ratings"], movies=saved["movies"],
-                         catalog=saved["catalog"], details=saved["details"],
-                         als_users=inp.als_user_factors, als_items=inp.als_item_factors,
-                         svd_users=inp.svd_user_factors, svd_items=inp.svd_item_factors)
+    """Prepare the tables that streamed requests are answered from."""
+    from marquee.streaming.requests import prepare_serving
+    inp = Inputs(spark, folder, reuse=True)
+    return prepare_serving(work, ratings=inp.ratings, movies=inp.movies, catalog=inp.catalog, details=inp.details,
+                           als_users=inp.als_user_factors, als_items=inp.als_item_factors,
+                           svd_users=inp.svd_user_factors, svd_items=inp.svd_item_factors)
 
 
 def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -579,3 +599,18 @@ def cold_start_popular_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return profiles.cold_start_popular(inp.requests, inp.ratings, inp.catalog,
                                        inp.als_user_factors, inp.svd_user_factors)
+
+
+def recommend_by_genre_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrated picks of the ALS model within each requesting user's favourite genres."""
+    ensure_checkpoint_dir(spark)
+    inp = Inputs(spark, folder, reuse=True)
+    return profiles.recommend_by_genre(inp.requests, inp.ratings, inp.movies,
+                                       inp.als_user_factors, inp.als_item_factors)
+
+
+def als_fold_in_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten unrated movies for users who have rated but are missing from the ALS model."""
+    ensure_checkpoint_dir(spark)
+    inp = Inputs(spark, folder, reuse=True)
+    return recommend.als_recommend_new_users(inp.ratings, inp.als_user_factors, inp.als_item_factors)

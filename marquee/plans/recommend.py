@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.als import fold_in_users
 from marquee.operators.catalog import known_movies, known_users, movie_brief
 from marquee.operators.scoring import top_n_scores
 from marquee.operators.stats import MIN_SUPPORT
@@ -93,6 +94,14 @@ def als_recommend_all_users(ratings: DataFrame, als_users: DataFrame, als_items:
                         exclude=exclude)
 
 
+def als_recommend_new_users(ratings: DataFrame, als_users: DataFrame, als_items: DataFrame,
+                            n: int = TOP_N) -> DataFrame:
+    """Top ``n`` unrated movies for users with ratings but without a row in the model."""
+    theirs = reuse(ratings.select("user_id", "movie_id", "rating").join(als_users, "user_id", "left_anti"))
+    return top_n_scores(fold_in_users(theirs, als_items), als_items, n, query_id="user_id", cand_id="movie_id",
+                        exclude=theirs)
+
+
 def supported_movies(ratings: DataFrame, catalog: DataFrame, min_count: int = MIN_SUPPORT) -> DataFrame:
     """``(movie_id, n_ratings)``: catalogued movies with at least ``min_count`` ratings."""
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
@@ -146,20 +155,14 @@ def brief_lists(ranked: DataFrame, key: str, briefs: DataFrame, size: int = LIST
 BRIEF_COLUMNS = ["movie_id", "title", "genres", "rating", "director", "cast_names"]
 
 
-def recommend_all(requests: DataFrame, *, ratings: DataFrame, movies: DataFrame,
-                  catalog: DataFrame, details: DataFrame, als_users: DataFrame,
-                  als_items: DataFrame, svd_users: DataFrame, svd_items: DataFrame,
-                  resolved: DataFrame) -> DataFrame:
-    """Answer requests with three described lists of up to five movies.
+def described_lists(users: DataFrame, seeds: DataFrame, *, ratings: DataFrame, movies: DataFrame,
+                    details: DataFrame, als_users: DataFrame, als_items: DataFrame,
+                    svd_users: DataFrame, svd_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lists of up to five described movies: by ``user_id`` (0 and 2) and by ``seed_id`` (1).
 
-    ``list_no`` 0 is the SVD unseen picks for the user, 1 the SVD titles most
-    similar to the resolved title (when it is catalogued), 2 the ALS picks
-    for the user.  Lists are computed once per distinct user or title and
-    joined back to every request; an unknown user or title empties only
-    its own lists.  ``resolved`` is the title resolution of ``requests``.
+    Both tables hold ``list_no``, ``position``, the ranking ``score`` and the
+    description of each movie.
     """
-    users = requests.select("user_id").distinct()
-    seeds = known_movies(resolved.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
     # The three rankings are independent: each sizes its inputs with a small
     # job, so they are prepared from separate threads and their jobs overlap.
     # Each ranking feeds both the candidate set and its own list; caching the
@@ -174,19 +177,40 @@ def recommend_all(requests: DataFrame, *, ratings: DataFrame, movies: DataFrame,
            .unionByName(als.select("movie_id")).distinct())
     briefs = reuse(movie_brief(ids, movies, ratings, details))
 
-    by_user = (brief_lists(picks.withColumn("list_no", F.lit(0)), "user_id", briefs)
-               .unionByName(brief_lists(als.withColumn("list_no", F.lit(2)), "user_id", briefs)))
-    by_seed = brief_lists(similar, "seed_id", briefs).withColumn("list_no", F.lit(1))
+    def lists(ranked: DataFrame, key: str, list_no: int) -> DataFrame:
+        return brief_lists(ranked, key, briefs).select(
+            key, F.lit(list_no).alias("list_no"), F.col("position").cast("int").alias("position"),
+            "score", *BRIEF_COLUMNS)
+
+    return (lists(picks, "user_id", 0).unionByName(lists(als, "user_id", 2)), lists(similar, "seed_id", 1))
+
 
-    user_rows = (requests.select("request_id", "user_id")
-                 .join(by_user.select("user_id", "list_no", "position", *BRIEF_COLUMNS), "user_id"))
+def answer_requests(requests: DataFrame, resolved: DataFrame, by_user: DataFrame, by_seed: DataFrame,
+                    with_score: bool = False) -> DataFrame:
+    """Join requests to the lists of their user and of the title their prefix resolves to."""
+    cols = ["request_id", "list_no", "position", *(["score"] if with_score else []), *BRIEF_COLUMNS]
+    user_rows = requests.select("request_id", "user_id").join(by_user, "user_id")
     seed_rows = (resolved.select("request_id", F.col("movie_id").alias("seed_id"))
-                 .join(by_seed.select("seed_id", "list_no", "position", *BRIEF_COLUMNS), "seed_id"))
-    cols = ["request_id", F.col("list_no").cast("int").alias("list_no"),
-            F.col("position").cast("int").alias("position"), *BRIEF_COLUMNS]
+                 .join(by_seed, "seed_id"))
     return user_rows.select(*cols).unionByName(seed_rows.select(*cols))
 
 
+def recommend_all(requests: DataFrame, *, catalog: DataFrame, resolved: DataFrame,
+                  with_score: bool = False, **tables: DataFrame) -> DataFrame:
+    """Answer requests with three described lists of up to five movies.
+
+    ``list_no`` 0 is the SVD unseen picks for the user, 1 the SVD titles most
+    similar to the resolved title (when it is catalogued), 2 the ALS picks
+    for the user.  Lists are computed once per distinct user or title and
+    joined back to every request; an unknown user or title empties only
+    its own lists.  ``resolved`` is the title resolution of ``requests``;
+    ``tables`` are those of :func:`described_lists`.
+    """
+    seeds = known_movies(resolved.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
+    by_user, by_seed = described_lists(requests.select("user_id").distinct(), seeds, **tables)
+    return answer_requests(requests, resolved, by_user, by_seed, with_score)
+
+
 _ELEMENT_TYPE = ("array<struct<movieid:int,title:string,genres:array<string>,rating:double,"
                  "director:string,cast:array<string>>>")
 

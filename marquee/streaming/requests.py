@@ -1,11 +1,11 @@
 """Answer recommendation requests as they arrive, in micro-batches.
 
-Models and catalog tables are static: they are read once from saved
-tables and shared by every micro-batch.  Each batch of requests goes
-through the same plan as the batch answer
-(:func:`marquee.plans.recommend.recommend_all`) and is written under its
-batch id, so a replayed batch replaces its own answers and every request is
-answered exactly once.
+Models and catalog tables are static, so the work on them is done once,
+before the stream starts: the lists of every user and title of the models
+and an index of title prefixes are saved as tables.  A micro-batch only
+joins its requests to them.  Answers are written under the batch id, so a
+replayed batch replaces its own answers and every request is answered
+exactly once.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.catalog import resolve_title
+from marquee.operators.catalog import known_movies, look_up_title, title_index
 from marquee.operators.scoring import release
-from marquee.plans.recommend import recommend_all
+from marquee.plans.recommend import answer_requests, described_lists
+from marquee.sources.sinks import write_and_read
 from marquee.streaming.ratings import StreamPaths
 from marquee.streaming.sinks import REQUESTS_SCHEMA, read_batches, read_landing, start, write_batch
 
@@ -27,15 +29,24 @@ ANSWER_SCHEMA = ("request_id bigint, list_no int, position int, movie_id int, ti
 
 @dataclass
 class ServingTables:
-    """Static inputs of the request answer."""
-    ratings: DataFrame
-    movies: DataFrame
-    catalog: DataFrame
-    details: DataFrame
-    als_users: DataFrame
-    als_items: DataFrame
-    svd_users: DataFrame
-    svd_items: DataFrame
+    """Everything a request is answered from."""
+    titles: DataFrame     # prefix, hit
+    by_user: DataFrame    # user_id, list_no, position, score and the movie's description
+    by_seed: DataFrame    # seed_id, likewise
+
+
+def prepare_serving(path: str, *, movies: DataFrame, catalog: DataFrame, als_users: DataFrame,
+                    svd_users: DataFrame, svd_items: DataFrame, **tables: DataFrame) -> ServingTables:
+    """Save the lists of all users and titles of the models, and the title index, below ``path``."""
+    users = als_users.select("user_id").union(svd_users.select("user_id")).distinct()
+    seeds = known_movies(svd_items.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
+    by_user, by_seed = described_lists(users, seeds, movies=movies, als_users=als_users, svd_users=svd_users,
+                                       svd_items=svd_items, **tables)
+    saved = ServingTables(titles=write_and_read(title_index(movies), f"{path}/titles"),
+                          by_user=write_and_read(by_user, f"{path}/by-user"),
+                          by_seed=write_and_read(by_seed, f"{path}/by-seed"))
+    release()
+    return saved
 
 
 def requests_stream(spark: SparkSession, landing: str, pattern: str | None = None,
@@ -48,16 +59,8 @@ def start_recommend_requests(requests: DataFrame, tables: ServingTables, paths:
     out = paths.table("answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        resolved = resolve_title(batch, tables.movies)
-        answers = recommend_all(batch, ratings=tables.ratings, movies=tables.movies,
-                                catalog=tables.catalog, details=tables.details,
-                                als_users=tables.als_users, als_items=tables.als_items,
-                                svd_users=tables.svd_users, svd_items=tables.svd_items,
-                                resolved=resolved)
-        write_batch(answers, out, batch_id)
-        batch.unpersist()
-        release()
+        resolved = look_up_title(batch, tables.titles)
+        write_batch(answer_requests(batch, resolved, tables.by_user, tables.by_seed), out, batch_id)
 
     return start(requests, handle, paths.checkpoint, **trigger)
 

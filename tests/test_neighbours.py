@@ -9,12 +9,10 @@ from marquee.plans.recommend import svd_similar
 from marquee.sources import Feeds
 
 
-@pytest.mark.parametrize("quantile", [0.9, 1.0])
-def test_inverted_file_search_recall(spark, small_dir, quantile, monkeypatch):
-    import marquee.plans.neighbours as nb
-    monkeypatch.setattr(nb, "MAX_PROBE_SHARE", 1.0)  # keep the clustered search on
+@pytest.mark.parametrize("quantile, clusters", [(0.9, 5), (1.0, 5), (0.9, None)])
+def test_inverted_file_search_recall(spark, small_dir, quantile, clusters):
     items = Feeds(spark, small_dir).svd_item_factors
-    got = approx_similar(items, radius_quantile=quantile, exact_below=0, n_clusters=5).toPandas()
+    got = approx_similar(items, radius_quantile=quantile, n_clusters=clusters).toPandas()
     exact = svd_similar(items.withColumnRenamed("movie_id", "seed_id").select("seed_id"),
                         items).toPandas()
     want = set(zip(exact.seed_id, exact.movie_id))
@@ -30,21 +28,9 @@ def test_inverted_file_search_recall(spark, small_dir, quantile, monkeypatch):
         assert list(g["score"]) == sorted(g["score"], reverse=True)
 
 
-def test_small_catalogs_use_the_exact_search(spark, small_dir):
-    items = Feeds(spark, small_dir).svd_item_factors
+def test_recall_with_default_settings(spark, medium_dir):
+    items = Feeds(spark, medium_dir).svd_item_factors
     got = approx_similar(items).toPandas()
-    exact = svd_similar(items.withColumnRenamed("movie_id", "seed_id").select("seed_id"),
-                        items).toPandas()
-    assert sorted(zip(got.seed_id, got.movie_id, got["rank"])) == \
-        sorted(zip(exact.seed_id, exact.movie_id, exact["rank"]))
-
-
-def test_poor_pruning_falls_back_to_the_exact_search(spark, small_dir, monkeypatch):
-    import marquee.plans.neighbours as nb
-    monkeypatch.setattr(nb, "MAX_PROBE_SHARE", 0.0)
-    items = Feeds(spark, small_dir).svd_item_factors
-    got = nb.approx_similar(items, exact_below=0, n_clusters=5).toPandas()
-    exact = svd_similar(items.withColumnRenamed("movie_id", "seed_id").select("seed_id"),
-                        items).toPandas()
-    assert sorted(zip(got.seed_id, got.movie_id, got["rank"], got.score)) == \
-        sorted(zip(exact.seed_id, exact.movie_id, exact["rank"], exact.score))
+    exact = svd_similar(items.select(items.movie_id.alias("seed_id")), items).toPandas()
+    want = set(zip(exact.seed_id, exact.movie_id))
+    assert len(want & set(zip(got.seed_id, got.movie_id))) >= 0.9 * len(want)
