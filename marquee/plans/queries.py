@@ -22,7 +22,7 @@ from marquee.operators import svd as svd_ops
 from marquee.operators.credits import enrich_details, first_director as _first_director
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs
-from marquee.plans import evaluate, ingest, profiles, recommend
+from marquee.plans import evaluate, ingest, profiles, recommend, similar_titles
 from marquee.session import ensure_checkpoint_dir, reuse, run_folder
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
@@ -601,6 +601,17 @@ def cold_start_popular_query(spark: SparkSession, folder: str) -> DataFrame:
                                        inp.als_user_factors, inp.svd_user_factors)
 
 
+def also_liked_movies_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies that share most fans with each well-supported movie."""
+    return similar_titles.also_liked_movies(Inputs(spark, folder, reuse=True).ratings)
+
+
+def cold_start_similar_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles with similar genres, director and cast for movies the SVD model does not know."""
+    inp = Inputs(spark, folder)
+    return similar_titles.cold_start_similar(inp.movies, inp.details, inp.svd_item_factors)
+
+
 def recommend_by_genre_query(spark: SparkSession, folder: str) -> DataFrame:
     """Unrated picks of the ALS model within each requesting user's favourite genres."""
     ensure_checkpoint_dir(spark)
