@@ -5,6 +5,9 @@ a copy of the template may begin.  There the text is aligned with the
 template: words that occur once in both are anchors, the longest run of
 anchors in the same order is kept, and the gaps between them are aligned the
 same way.  Coverage is the share of template words that found their place.
+
+Notices of different licences share most of their words, so a copy counts only
+if it names the same licence: same name, version and conditions.
 """
 
 from __future__ import annotations
@@ -21,7 +24,23 @@ from marquee.sources.tables import read_feed
 
 COVERAGE = 0.8
 
-# Notices by which texts state their licence, by SPDX identifier.
+_FREE = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+         "published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+         "any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+        "other materials provided with the distribution.")
+_GNU = {"GPL": ("program", "GNU General Public License", ["1.0", "2.0", "3.0"]),
+        "LGPL": ("library", "GNU Lesser General Public License", ["2.1", "3.0"]),
+        "AGPL": ("program", "GNU Affero General Public License", ["3.0"])}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+       "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+# Notices by which texts state their licence, by SPDX identifier.  A notice without a
+# version (or number of clauses) has an identifier without one.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -29,17 +48,47 @@ TEMPLATES = [
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
             "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
             "furnished to do so, subject to the following conditions"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-                "the License, or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software without specific prior written "
+                     "permission."),
+    ("CC0-1.0", "Licensed under CC0."),
+    ("CC0-1.0", "Released under CC0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work."),
+    ("Apache", "Licensed under the Apache License."),
+    *((f"Apache-{v}", f"Licensed under the Apache License, Version {v}.") for v in ("1.0", "1.1", "2.0")),
+    *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.")
+      for v in ("1.0", "1.1", "2.0")),
+    *((f"MPL-{v}", f"Licensed under the Mozilla Public License, Version {v}.") for v in ("1.0", "1.1", "2.0")),
+    *((short, f"This work is licensed under the {name}.") for short, (_, name, _) in _GNU.items()),
+    *((f"{short}-{v}", notice.format(work=work, name=name, version=v.removesuffix(".0")))
+      for short, (work, name, versions) in _GNU.items() for v in versions
+      for notice in ("This work is licensed under the {name}, version {version}.", _FREE)),
+    *((f"CC-{short}", f"Licensed under CC {short}.") for short in _CC),
+    *((f"CC-{short}-{v}", notice.format(short=short, name=name, v=v, area="International" if v == "4.0" else "Unported"))
+      for short, name in _CC.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for notice in ("Licensed under CC {short} {v}.",
+                     "This work is licensed under a Creative Commons {name} {v} {area} License.")),
 ]
+# Words that tell licences apart.  "MIT-style" and "BSD-like" terms are other licences.
+_NAMES = frozenset("mit isc bsd style like apache mozilla gnu general lesser library affero cc cc0 nc nd sa commons "
+                   "attribution noncommercial sharealike noderivatives".split())
+_BEFORE_VERSION = _NAMES | {"version", "v", "license", "licence"}
+_VERSION = re.compile(r"v?(\d(?:\.\d)?)")
+_PART = re.compile(r"v?\d+(?:\.\d+)*|[^\W_]+")
+# What may follow the last aligned word and still belongs to the name.
+_NAME_END = re.compile(r"(?:\.\d+)*(?:[\s,(]*\b(?:version|v)[\s.]*\d(?:\.\d)?\b|[ ,(-]+(?:nc|nd|sa|\d(?:\.\d)?)\b)*", re.I)
+_SPLIT_NAMES = [(re.compile(r"\bnon[\s-]+commercial\b"), "noncommercial"),
+                (re.compile(r"\bshare[\s-]+alike\b"), "sharealike"),
+                (re.compile(r"\bno[\s-]*deriv(?:ative)?s?(?:[\s-]+works)?\b"), "noderivatives")]
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -84,6 +133,22 @@ def patience_pairs(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def telling_words(text: str) -> frozenset[str]:
+    """The words of a notice that name its licence, version and conditions; 2.0 is version 2."""
+    text = text.lower()
+    for pattern, name in _SPLIT_NAMES:
+        text = pattern.sub(name, text)
+    words = ["", *_PART.findall(text), ""]
+    told = set()
+    for before, word, after in zip(words, words[1:], words[2:]):
+        version = _VERSION.fullmatch(word)
+        if word in _NAMES or (before, word) == ("cc", "by"):
+            told.add(word)
+        elif version and (before in _BEFORE_VERSION or before == "by" or after == "clause" or word[0] == "v"):
+            told.add(version[1].removesuffix(".0"))
+    return frozenset(told)
+
+
 class LicenceScanner:
     """Finds templates in texts."""
 
@@ -96,7 +161,7 @@ class LicenceScanner:
                 after: dict[tuple[str, str], int] = {}
                 for k, pair in enumerate(zip(words, words[1:])):
                     after.setdefault(pair, k)
-                self._templates.append((name, words, frozenset(words), after))
+                self._templates.append((name, words, frozenset(words), after, telling_words(text)))
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int, int]]:
         """``(licence, coverage, matched words, start, end)`` of each notice, in text order.
@@ -114,7 +179,7 @@ class LicenceScanner:
         spans = [m.span() for m in _WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
         found = []
-        for name, template, _, after in likely:
+        for name, template, _, after, told in likely:
             size = len(template)
             starts = sorted(i - after[pair] for i, pair in enumerate(zip(words, words[1:])) if pair in after)
             slack, last = size // 4 + 1, None
@@ -124,8 +189,11 @@ class LicenceScanner:
                 last = start
                 low = max(0, start - slack)
                 pairs = patience_pairs(words[low:start + size + 2 * slack], template)
-                if len(pairs) >= self._coverage * size:
-                    found.append((name, len(pairs) / size, len(pairs), low + pairs[0][0], low + pairs[-1][0]))
+                if len(pairs) < self._coverage * size:
+                    continue
+                first, end = low + pairs[0][0], low + pairs[-1][0]
+                if telling_words(text[spans[first][0]:_NAME_END.match(text, spans[end][1]).end()]) == told:
+                    found.append((name, len(pairs) / size, len(pairs), first, end))
         kept: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[2], -m[1], m[0], m[3])):
             if all(match[4] < other[3] or match[3] > other[4] for other in kept):

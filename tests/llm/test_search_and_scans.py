@@ -63,6 +63,20 @@ def test_licence_notices(make_docs):
     assert [(r.doc_id, r.licence, r.coverage) for r in rows] == [(3, "MIT", 1.0)]
 
 
+def test_licences_are_told_apart():
+    scanner = LicenceScanner(TEMPLATES)
+    for licence, notice in TEMPLATES:
+        assert [f[:2] for f in scanner.scan(f"Intro. {notice} Tail")] == [(licence, 1.0)]
+    for notice, licence in {
+            "This work is licensed under the GNU General Public License v2.": "GPL-2.0",
+            "This work is licensed under the GNU Lesser General Public License, version 3.0.": "LGPL-3.0",
+            "Released under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Released under the 3-Clause BSD License": "BSD-3-Clause",
+            "This work is licensed under the GNU Free Documentation License, version 3.": None,
+            "Licensed under the Eclipse Public License, Version 2.0.": None, "Released under an MIT-style license.": None,
+    }.items():
+        assert [f[0] for f in scanner.scan(notice)] == ([licence] if licence else [])
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i % 700) if i % 50 else None) for i in range(3000)],
                                   "page_id bigint, url string, html string")
