@@ -171,8 +171,8 @@ class LicenceScanner:
         """
         lower = (text or "").lower()
         vocabulary = set(_WORD.findall(lower))
-        # Fewer template words missing than coverage allows: the others cannot match.
-        likely = [t for t in self._templates if len(t[2] - vocabulary) <= (1 - self._coverage) * len(t[1])]
+        # With more template words missing than coverage allows, a template cannot match.
+        likely = [t for t in self._templates if len(t[1]) - len(t[2] - vocabulary) >= self._coverage * len(t[1])]
         if not likely:
             return []
         # Positions must be those of the original text, which lower-casing can lengthen.

@@ -77,6 +77,12 @@ def test_licences_are_told_apart():
         assert [f[0] for f in scanner.scan(notice)] == ([licence] if licence else [])
 
 
+def test_a_short_notice_may_miss_a_word():
+    scanner = LicenceScanner(TEMPLATES)
+    assert [f[:3] for f in scanner.scan("Licensed under the MIT License.")] == [("MIT", 0.8, 4)]
+    assert scanner.scan("Licensed under the Python License.") == []
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i % 700) if i % 50 else None) for i in range(3000)],
                                   "page_id bigint, url string, html string")
