@@ -31,6 +31,8 @@ CACHE_SCHEMA = "digest binary, n_tokens bigint, tokenizer string"
 # Between a character and a single space before the next one, a byte-level vocabulary
 # always starts a new word, which takes the space along.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
+# A space inside or at the end of a run of white space, which may be one word.
+_INNER_SPACE = re.compile(r" (?!\S)(?<=\s )")
 
 
 def tokenizer_version(path: str) -> str:
@@ -55,7 +57,7 @@ class TokenCounter:
         return len(self._tokenizer.encode(piece, add_special_tokens=False))
 
     def count(self, text: str) -> int:
-        pieces = _WORD_START.split(text) if "  " in text else _split_at_spaces(text)
+        pieces = _WORD_START.split(text) if _INNER_SPACE.search(text) else _split_at_spaces(text)
         memo = self._memo
         fresh = {piece: self._count_piece(piece) for piece in set(pieces).difference(memo)}
         if len(memo) < MEMO_PIECES:
@@ -66,7 +68,7 @@ class TokenCounter:
 
 
 def _split_at_spaces(text: str) -> list[str]:
-    """The same cuts for a text without two spaces in a row: every space starts a piece."""
+    """Faster cuts for a text without inner spaces: every space starts a piece."""
     first, *rest = text.split(" ")
     return [first, *map(" ".__add__, rest)]
 

@@ -46,6 +46,17 @@ def test_counting_equals_the_library_even_with_a_full_memo(monkeypatch):
         assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids)
 
 
+def test_runs_of_mixed_white_space_stay_whole():
+    path = tokenizer_path(token_counts.VOCABULARY)
+    own, library = token_counts.TokenCounter(path), Tokenizer.from_file(path)
+    rng = random.Random(2)
+    runs = [" \xa0" * n + end for n in range(1, 9) for end in ("", " ")]
+    runs += ["".join(rng.choices(" \xa0\n\t\r\u3000", k=rng.randint(1, 12))) for _ in range(2000)]
+    for run in runs:
+        for text in (f"a{run}b", f"a{run}", f"{run}b c"):
+            assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_documents_and_cache(spark, make_docs, scratch):
     docs = make_docs(*ODD, "again", "again")
     rows = {r.doc_id: r for r in bpe.encode_documents(docs).collect()}
