@@ -46,6 +46,18 @@ def test_few_vectors_are_all_found(spark):
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_rows_crowd_nobody_out(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [1.0, *map(float, rng.normal(size=7) / 50)], None) for i in range(40)]      # one bucket
+    rows[3] = (3, [2.0] + [0.0] * 7, None)                                                  # the nearest to all
+    table = spark.createDataFrame(rows + [rows[3]] * 30, VECTORS)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    x = np.array([r[1] for r in rows], np.float32).astype(float)
+    scores = x @ x[0]
+    scores[0] = -np.inf
+    assert [r.vec_id for r in found] == list(np.argsort(-scores)[:10])
+
+
 def test_patience_alignment():
     assert patience_pairs("a b c d".split(), "a x c d".split()) == [(0, 0), (2, 2), (3, 3)]
     assert patience_pairs("q the m the r".split(), "the m the".split()) == [(1, 0), (2, 1), (3, 2)]
