@@ -13,7 +13,7 @@ documents there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,25 +132,43 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return marks.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
+def _signed_fingerprint(words: int) -> Callable[[Column], Column]:
+    """The fingerprint of a text column as a signed bigint."""
+    return F.udf(lambda text: (fingerprint(text, words) ^ 1 << 63) - (1 << 63), "bigint")
+
+
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each near-duplicate group.
+    """``docs`` with one row, the one with the smallest id, of each near-duplicate group.
 
-    Rows without an id are kept.  Where an id occurs in several rows, one of
-    them stays.
+    Groups are those of texts: different texts that share an id stay apart,
+    and a row goes only if another row of its own group stays.  Rows without
+    an id are kept.
     """
     spark = docs.sparkSession
-    groups = write_and_read(near_duplicates(docs, words, max_bits).where("doc_id is not null")
-                            .groupBy("doc_id").agg(F.min("component_id").alias("component_id"),
-                                                   F.count(F.lit(1)).alias("copies")),
-                            run_folder(spark, "near-duplicates"))
-    repeated = groups.where("doc_id = component_id and copies > 1").select("doc_id")
-    apart = groups.where("doc_id <> component_id or copies > 1").select("doc_id")
-    kept = docs.join(broadcast_if_small(apart), "doc_id", "left_anti").select(*docs.columns)
+    marks = write_and_read(fingerprints(docs.where("doc_id is not null"), words), run_folder(spark, "fingerprints"))
+    classes = write_and_read(marks.groupBy("bits").agg(F.min("doc_id").alias("first_id")),
+                             run_folder(spark, "fingerprint-classes"))
+    # Fingerprints are the nodes here, as ids would tie the different texts of an id together.
+    nodes = classes.select("bits", F.col("bits").alias("first_id"))
+    labels = component_labels(spanning_links(near_links(nodes, max_bits)))
+    best = write_and_read(classes.join(labels, F.col("bits") == F.col("node"), "left")
+                          .groupBy(F.coalesce("component", "bits").alias("group"))
+                          .agg(F.min(F.struct("first_id", "bits")).alias("best"))
+                          .select(F.col("best.first_id").alias("doc_id"), "best.bits"),
+                          run_folder(spark, "near-duplicates"))
+    ids = write_and_read(marks.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+                         .join(best.select("doc_id", F.lit(True).alias("stays")).distinct(), "doc_id", "left")
+                         .where("copies > 1 or stays is null"), run_folder(spark, "near-duplicate-ids"))
+    kept = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    repeated = ids.where("copies > 1 and stays").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-                      .dropDuplicates(["doc_id"]))
+    # Only where an id has several rows does it take the fingerprint to tell which of them stay.
+    rows = (docs.join(repeated, "doc_id", "left_semi")
+            .select("doc_id", _signed_fingerprint(words)("text").alias("bits"), F.struct(*docs.columns).alias("doc")))
+    return kept.union(rows.join(best, ["doc_id", "bits"], "left_semi").dropDuplicates(["doc_id", "bits"])
+                      .select("doc.*"))
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,14 @@ def test_near_duplicates_of_odd_texts(make_docs):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_a_copy_of_every_text_stays_where_ids_repeat(make_docs):
+    a, b, c, d = ("first text about rivers and lakes", "a second one on trains", "third: bread", "fourth of all, on stars")
+    docs = make_docs(a, start=5).union(make_docs(a, b, start=7).where("doc_id = 7")).union(make_docs(b, b, start=7))
+    docs = docs.union(make_docs(c, start=9)).union(make_docs(d, start=9)).union(make_docs(d, start=9))
+    kept = sorted((r.doc_id, r.text) for r in keep_one_per_group(docs).collect())
+    assert kept == [(5, a), (7, b), (9, d), (9, c)]
+
+
 def test_fingerprint_bits_are_majorities():
     import xxhash
     words = "A b c D e".lower().split()
