@@ -3,7 +3,9 @@
 Each record of an archive is hashed; ordered offset ranges of the archive are
 hashed over their records, then ranges of ranges, up to one root per archive.
 Two replicas are compared root first, and only ranges whose hashes differ are
-opened, down to the damaged records.
+opened, down to the damaged records.  A lost or shortened record shifts all later
+ones of its archive, so the records of opened ranges are matched by id and
+digest, wherever they lie.
 """
 
 from __future__ import annotations
@@ -82,8 +84,9 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Inputs have ``(archive, offset, length, record_id, digest)``.  Returns
     ``(archive, offset, record_id, status)``; ``status`` is ``changed``,
-    ``missing`` (only the first replica has it) or ``extra``.  Two empty or
-    equal replicas give no rows.
+    ``missing`` (only the first replica has it) or ``extra``.  The place is
+    that in the first replica, for extra records that in the second.  Records
+    that only moved are intact.  Two empty or equal replicas give no rows.
     """
     spark = first.sparkSession
     trees = [write_and_read(merkle_tree(side), run_folder(spark, "merkle-tree")) for side in (first, second)]
@@ -100,9 +103,21 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
                                   run_folder(spark, "suspect-ranges"))
     a, b = (side.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
             .join(suspects, ["archive", "node"], "left_semi")
-            .select("archive", "offset", "record_id", "digest") for side in (first, second))
-    b = b.select("archive", "offset", F.col("record_id").alias("other_id"), F.col("digest").alias("other"))
-    return (a.join(b, ["archive", "offset"], "full").where(~F.col("digest").eqNullSafe(F.col("other")))
-            .select("archive", "offset", F.coalesce("record_id", "other_id").alias("record_id"),
-                    F.when(F.col("other").isNull(), "missing").when(F.col("digest").isNull(), "extra")
-                    .otherwise("changed").alias("status")))
+            .select("record_id", "digest", F.struct("archive", "offset").alias("at"), F.lit(own).alias("own"))
+            for side, own in ((first, True), (second, False)))
+
+    def numbered(rows: DataFrame, *key: str) -> DataFrame:
+        """Number the copies of a key on each side, so that they pair up one to one."""
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy("own", *key).orderBy("at")))
+
+    alone = (numbered(a.unionByName(b).repartition("record_id"), "record_id", "digest")
+             .groupBy("record_id", "digest", "copy")
+             .agg(F.count(F.lit(1)).alias("sides"), F.min("at").alias("at"), F.min("own").alias("own"))
+             .where("sides = 1").select("record_id", "at", "own"))
+    pairs = (numbered(alone, "record_id").groupBy("record_id", "copy")
+             .agg(F.min(F.when(F.col("own"), F.col("at"))).alias("here"),
+                  F.min(F.when(~F.col("own"), F.col("at"))).alias("there"))
+             .withColumn("at", F.coalesce("here", "there")))
+    return pairs.select("at.archive", "at.offset", "record_id",
+                        F.when(F.col("there").isNull(), "missing").when(F.col("here").isNull(), "extra")
+                        .otherwise("changed").alias("status"))
