@@ -1,83 +1,74 @@
-"""Scoring with factor models: pair predictions and blocked top-n.
+"""Scoring with factor models: pair predictions and top-n.
 
 Both model families share one layout: *query* vectors ``(id, features)``
 and *candidate* vectors ``(id, features, offset)``.  A score is
 ``offset + dot(query, candidate)`` (offset 0 for ALS) or, for similarity,
 the cosine of the two vectors.
 
-Top-n over every query and every candidate is the expensive step.  It is
-computed without materialising all pairs:
-
-1. Each side is cut into hash blocks of bounded size (ids, a flat feature
-   matrix and offsets per block row).
-2. Every query block is replicated once per candidate block and meets it
-   through an equi-join on the candidate block number.  When the candidate
-   side is small enough - checked from its row count and vector length -
-   the candidate blocks are broadcast and the query blocks never move.
-3. Exclusions (for example movies a user has rated) are grouped per block
-   pair, so no block pair ever carries more than ``|query block| x
-   |candidate block|`` of them, however many ratings a user or movie has.
-4. A vectorised NumPy task multiplies the two blocks with BLAS, keeps every
-   candidate that could reach a row's top ``n`` and recomputes those scores
-   exactly, summing left to right in double as the Spark expression
-   :func:`marquee.functions.vectors.dot` does, so rankings and tie-breaks
-   (ascending candidate id) agree with it bit for bit.
-5. With more than one candidate block, a ranking window merges the
-   per-block winners (at most ``n`` per query per block).
+Top-n over every query and every candidate is the expensive step.  It never
+writes out all pairs, and takes one of two ways:
+
+* Candidates up to a checked size are broadcast, the strongest (long vectors,
+  high offsets) first and cut into blocks.  Queries stay in their task, which
+  goes from block to block.  The lengths of the vectors bound what a query can
+  still find in a block, so once its ``n``-th best score is out of reach for
+  the rest, they are skipped.
+* Beyond that size both sides are cut into hash blocks of bounded size, and
+  every pair of blocks meets through an equi-join on both block numbers.  A
+  ranking window merges the winners of each pair.
+
+Either way a vectorised NumPy task multiplies two blocks with BLAS, keeps every
+candidate that could reach a row's top ``n`` and recomputes those scores
+exactly, summing left to right in double as the Spark expression
+:func:`marquee.functions.vectors.dot` does, so rankings and tie-breaks
+(ascending candidate id) agree with it bit for bit.
 
 With a ``group`` column (a genre, a cluster) queries only meet candidates of
-their own group: the group joins the block numbers as a key.
+their own group.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
 from marquee.functions.ranking import top_n
-from marquee.functions.vectors import as_double_array, dot, is_zero_vector
+from marquee.functions.vectors import as_double_array, dot, is_zero_vector, norm
+from marquee.session import held, reuse
 
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
-# Largest candidate side (bytes of vectors) that is broadcast to every task.
-BROADCAST_LIMIT = 256 * 1024 * 1024
+STRONG_BLOCK = 512        # candidates that are skipped or scored together
+# Largest candidate side (bytes of vectors) that is broadcast; every Python worker holds a copy.
+BROADCAST_LIMIT = 64 * 1024 * 1024
 # Most shuffle partitions; beyond it each task scores several block pairs, one after the other.
 MAX_TASKS = 20000
 
 SCORED_SCHEMA = "qid bigint, cid bigint, score double, rank int"
 
-# Inputs persisted by the scorer; :func:`release` frees them once results are written.
-_PERSISTED: list[DataFrame] = []
-
 
 def _persist_and_size(groups: list[str], *frames: DataFrame) -> list[tuple[DataFrame, Row]]:
-    """Cache each frame; return it with its rows, groups, largest group and vector length (one job for all)."""
-    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames]
-    _PERSISTED.extend(cached)
+    """Cache each frame; return it with its rows, groups, largest group, vector length and mean norm (one job)."""
+    cached = [reuse(df) for df in frames]
     sizes = None
     for i, df in enumerate(cached):
-        one = (df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("_f")).alias("k"))
+        one = (df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("_f")).alias("k"),
+                                       F.sum(norm("_f")).alias("norms"))
                .agg(F.lit(i).alias("i"), F.coalesce(F.sum("rows"), F.lit(0)).alias("n"),
                     F.count(F.lit(1)).alias("groups"), F.max("rows").alias("largest"),
-                    F.coalesce(F.max("k"), F.lit(0)).alias("length")))
+                    F.coalesce(F.max("k"), F.lit(0)).alias("length"), (F.sum("norms") / F.sum("rows")).alias("norm")))
         sizes = one if sizes is None else sizes.unionByName(one)
     found = {r["i"]: r for r in sizes.collect()}
     return [(df, found[i]) for i, df in enumerate(cached)]
 
 
-def release() -> None:
-    """Unpersist the inputs cached by earlier scorer calls."""
-    while _PERSISTED:
-        _PERSISTED.pop().unpersist()
-
-
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                   score_col: str = "prediction") -> DataFrame:
     """Score ``(user_id, movie_id, ...)`` rows with ``dot(user, item)``.
@@ -105,9 +96,9 @@ def _sequential_dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off, ex_q, ex_c, n, metric,
                  exclude_self):
-    """Top ``n`` candidates of each query row of one block pair.
+    """Top ``n`` candidates of each query row of one block pair; ids must rise on both sides.
 
-    Returns ``(qid, cid, score, local_rank)`` arrays.
+    Returns ``(row, cid, score, local_rank)`` arrays, ``row`` being the query's position.
     """
     nq, nc = q_mat.shape[0], c_mat.shape[0]
     if metric == "cosine":
@@ -145,7 +136,7 @@ def _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off, ex_q, ex_c, n, metric
             exact = q_off[rows] + exact
         if metric == "cosine":
             exact = exact / (q_norm[rows] * c_norm[cols])
-        return q_ids[rows], c_ids[cols], exact, np.zeros(len(rows), dtype=np.int32)
+        return rows, c_ids[cols], exact, np.zeros(len(rows), dtype=np.int32)
     if n < nc:
         kth = np.partition(approx, nc - n, axis=1)[:, nc - n]
     else:
@@ -165,16 +156,72 @@ def _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off, ex_q, ex_c, n, metric
         if q_off is not None:
             exact = q_off[rows] + exact
     cids = c_ids[cols]
-    order = np.lexsort((cids, -exact, rows))
-    rows, cids, exact = rows[order], cids[order], exact[order]
-    starts = np.r_[0, np.flatnonzero(rows[1:] != rows[:-1]) + 1] if len(rows) else np.array([], int)
-    group_start = np.zeros(len(rows), dtype=np.int64)
-    if len(rows):
-        group_start[starts] = starts
-        group_start = np.maximum.accumulate(group_start)
-    local_rank = np.arange(len(rows)) - group_start
-    keep = local_rank < n
-    return q_ids[rows[keep]], cids[keep], exact[keep], (local_rank[keep] + 1).astype(np.int32)
+    return _ranked(rows, cids, exact, n)
+
+
+def _ranked(rows: np.ndarray, cids: np.ndarray, scores: np.ndarray, n: int):
+    """The ``n`` highest scores of each row with their ranks, ties to the smaller candidate id."""
+    order = np.lexsort((cids, -scores, rows))
+    rows, cids, scores = rows[order], cids[order], scores[order]
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    keep = rank < n
+    return rows[keep], cids[keep], scores[keep], (rank[keep] + 1).astype(np.int32)
+
+
+@dataclass
+class Block:
+    """Some candidates by rising id, with the longest vector and the highest offset among them."""
+    ids: np.ndarray
+    vectors: np.ndarray
+    offsets: np.ndarray | None
+    longest: float
+    highest: float
+
+
+def strong_first(ids: np.ndarray, vectors: np.ndarray, offsets: np.ndarray | None, query_norm: float,
+                 size: int = STRONG_BLOCK) -> list[Block]:
+    """Cut candidates into blocks, beginning with those that score high for a query of usual length."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    lift = np.zeros(len(ids)) if offsets is None else offsets
+    order = np.argsort(-(lengths * query_norm + lift), kind="stable")
+    blocks = []
+    for start in range(0, len(ids), size):
+        at = order[start:start + size]
+        at = at[np.argsort(ids[at])]
+        blocks.append(Block(ids[at], vectors[at], None if offsets is None else offsets[at],
+                            lengths[at].max(), lift[at].max()))
+    return blocks
+
+
+def rank_over_blocks(q_ids: np.ndarray, q_mat: np.ndarray, q_off: np.ndarray | None, blocks: list[Block],
+                     seen: tuple[np.ndarray, np.ndarray] | None, n: int | None, metric: str, exclude_self: bool):
+    """Rank all candidates for some queries (by rising id), block after block.
+
+    ``seen`` holds pairs of query and candidate ids that may not be returned.
+    Returns ``(row, cid, score, rank)`` arrays and the number of pairs scored.
+    """
+    lengths = np.linalg.norm(q_mat, axis=1)
+    own = np.zeros(len(q_ids)) if q_off is None else q_off
+    best = np.full((len(q_ids), n or 1), -np.inf)       # falling scores found so far
+    parts, scored = [], 0
+    for block in blocks:
+        reach = lengths * block.longest + block.highest + own
+        slack = 1e-9 * (1 + np.abs(reach) + lengths * block.longest)
+        open_ = np.arange(len(q_ids)) if n is None or metric == "cosine" else np.flatnonzero(reach + slack >= best[:, -1])
+        if not len(open_):
+            continue
+        scored += len(open_) * len(block.ids)
+        rows, cids, scores, ranks = _block_top_n(
+            q_ids[open_], q_mat[open_], None if q_off is None else q_off[open_], block.ids, block.vectors,
+            block.offsets, *(seen or (None, None)), n, metric, exclude_self)
+        rows = open_[rows]
+        parts.append((rows, cids, scores, ranks))
+        if n is not None:
+            fresh = np.full((len(q_ids), n), -np.inf)
+            fresh[rows, ranks - 1] = scores
+            best = -np.sort(-np.hstack([best, fresh]), axis=1)[:, :n]
+    rows, cids, scores, ranks = (np.concatenate(column) for column in zip(*parts)) if parts else [np.zeros(0, int)] * 4
+    return ((rows, cids, scores, ranks) if n is None else _ranked(rows, cids, scores, n)), scored
 
 
 def _make_block_scorer(n: int, metric: str, exclude_self: bool, q_has_off: bool,
@@ -197,9 +244,9 @@ def _make_block_scorer(n: int, metric: str, exclude_self: bool, q_has_off: bool,
                 if row.ex_q is not None:
                     ex_q = np.asarray(row.ex_q, dtype=np.int64)
                     ex_c = np.asarray(row.ex_c, dtype=np.int64)
-                qid, cid, sc, rk = _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off,
-                                                ex_q, ex_c, n, metric, exclude_self)
-                found = pd.DataFrame({"qid": qid, "cid": cid, "score": sc, "rank": rk})
+                rows, cid, sc, rk = _block_top_n(q_ids, q_mat, q_off, c_ids, c_mat, c_off,
+                                                 ex_q, ex_c, n, metric, exclude_self)
+                found = pd.DataFrame({"qid": q_ids[rows], "cid": cid, "score": sc, "rank": rk})
                 out.append(found.assign(grp=row.grp) if grouped else found)
             if out:
                 yield pd.concat(out, ignore_index=True)
@@ -230,6 +277,8 @@ def _prepare(df: DataFrame, id_col: str, offset_col: str | None, drop_zero: bool
     if group:
         cols.append(F.col(group).cast("string").alias("grp"))
     out = df.select(*cols).where(F.col("_id").isNotNull())
+    if group:
+        out = out.where("grp is not null")
     if drop_zero:
         out = out.where(~is_zero_vector("_f"))
     return out
@@ -271,87 +320,123 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], out_schema)
 
-    parallelism = spark.sparkContext.defaultParallelism
-    b_c = max(1, math.ceil(c_size["largest"] / cand_block))
-    b_q = max(math.ceil(q_size["largest"] / query_block),
-              math.ceil(2 * parallelism / (b_c * q_size["groups"])))
-    b_q = max(1, min(b_q, n_q))
+    if exclude is not None:
+        exclude = (exclude.select(F.col(query_id).cast("bigint").alias("_q"), F.col(cand_id).cast("bigint").alias("_c"),
+                                  *([F.col(group).cast("string").alias("grp")] if group else []))
+                   .where(F.col("_q").isNotNull() & F.col("_c").isNotNull()))
+    kept = None if keep_all else n
+    if n_c * (c_size["length"] + 2) * 8 <= broadcast_limit:
+        scored = _rank_in_tasks(q, n_q, c, q_size["norm"], exclude, groups, kept, metric, exclude_self, query_block,
+                                min(cand_block, STRONG_BLOCK), query_offset is not None)
+    else:
+        scored = _rank_block_pairs(q, q_size, c, c_size, exclude, groups, kept, metric, exclude_self, query_block,
+                                   cand_block, query_offset is not None, cand_offset is not None)
+    return scored.select(*([F.col("grp").alias(group)] if group else []), F.col("qid").cast("int").alias(query_id),
+                         F.col("rank").cast("int"), F.col("cid").cast("int").alias(cand_id), "score")
+
+
+def _rank_in_tasks(q: DataFrame, n_q: int, c: DataFrame, query_norm: float, exclude: DataFrame | None,
+                   groups: list[str], n: int | None, metric: str, exclude_self: bool, query_block: int,
+                   cand_block: int, q_has_off: bool) -> DataFrame:
+    """Rank with broadcast candidates: each task goes through all of them for its own queries."""
+    rows = c.toArrow()
+    blocks: dict[str | None, list[Block]] = {}
+    names = np.array(rows["grp"].to_pylist(), dtype=object) if groups else np.full(len(rows), None)
+    ids = rows["_id"].to_numpy()
+    vectors = rows["_f"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    offsets = rows["_o"].to_numpy() if "_o" in rows.column_names else None
+    for name in set(names):
+        at = np.flatnonzero(names == name) if groups else np.arange(len(rows))
+        blocks[name] = strong_first(ids[at], vectors[at], None if offsets is None else offsets[at], query_norm, cand_block)
+    spark = q.sparkSession
+    shared = held(spark.sparkContext.broadcast(blocks))
+    width = vectors.shape[1]
+
+    key = [*groups, "_id"]
+    tasks = max(math.ceil(n_q / query_block), min(2 * spark.sparkContext.defaultParallelism, math.ceil(n_q / 64)))
+    q = q.repartition(min(tasks, MAX_TASKS), *key)
+    if exclude is None:
+        q = q.withColumn("_seen", F.lit(None).cast("array<bigint>"))
+    else:       # at most one entry per candidate and query, put together before the shuffle
+        seen = exclude.withColumnRenamed("_q", "_id").groupBy(*key).agg(F.collect_set("_c").alias("_seen"))
+        q = q.join(seen.repartition(min(tasks, MAX_TASKS), *key), key, "left")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            groups_of = np.array(batch.column("grp").to_pylist(), dtype=object) if groups else np.full(batch.num_rows, None)
+            for name in set(groups_of) & known.keys():
+                same = np.flatnonzero(groups_of == name) if groups else np.arange(batch.num_rows)
+                same = same[np.argsort(batch.column("_id").to_numpy()[same])]
+                for start in range(0, len(same), query_block):
+                    part = batch.take(pa.array(same[start:start + query_block]))
+                    q_ids, values = part.column("_id").to_numpy(), part.column("_f").flatten().to_numpy()
+                    if len(values) != len(q_ids) * width:
+                        raise ValueError("query and candidate vectors differ in length")
+                    lists = part.column("_seen").fill_null([])
+                    pairs = (np.repeat(q_ids, lists.value_lengths().to_numpy()), lists.flatten().to_numpy())
+                    (rows, cids, scores, ranks), _ = rank_over_blocks(
+                        q_ids, values.reshape(len(q_ids), -1), part.column("_o").to_numpy() if q_has_off else None,
+                        known[name], pairs, n, metric, exclude_self)
+                    yield pa.RecordBatch.from_pydict(
+                        {"qid": q_ids[rows], "cid": pa.array(cids, pa.int64()), "score": pa.array(scores, pa.float64()),
+                         "rank": pa.array(ranks, pa.int32())} | ({"grp": pa.array([name] * len(rows), pa.string())} if groups else {}))
+
+    return q.mapInArrow(run, SCORED_SCHEMA + (", grp string" if groups else ""))
+
+
+def _rank_block_pairs(q: DataFrame, q_size: Row, c: DataFrame, c_size: Row, exclude: DataFrame | None,
+                      groups: list[str], n: int | None, metric: str, exclude_self: bool, query_block: int,
+                      cand_block: int, q_has_off: bool, c_has_off: bool) -> DataFrame:
+    """Rank with both sides cut into blocks: a task holds one pair of blocks at a time."""
+    b_q, b_c = (math.ceil(size["largest"] / block) for size, block in ((q_size, query_block), (c_size, cand_block)))
     n_pairs = min(b_q * b_c * q_size["groups"], MAX_TASKS)
-
-    vector_bytes = (c_size["length"] + 2) * 8
-    q_blocks = _blocks(q, b_q, "q", query_offset is not None, groups)
-    c_blocks = _blocks(c, b_c, "c", cand_offset is not None, groups)
     pair_key = [*groups, "qblk", "cblk"]
 
     def every(n_blocks: int):
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))
 
-    if n_c * vector_bytes <= broadcast_limit:
-        # Candidates fit everywhere: query blocks stay put, one row per candidate block.
-        stream, side, side_key = q_blocks.withColumn("cblk", every(b_c)), c_blocks, "cblk"
-    elif n_q * vector_bytes <= broadcast_limit:
-        # Few queries, many candidates: candidate blocks stream, query blocks are broadcast.
-        stream, side, side_key = c_blocks.withColumn("qblk", every(b_q)), q_blocks, "qblk"
+    pairs = (_blocks(q, b_q, "q", q_has_off, groups).withColumn("cblk", every(b_c)).repartition(n_pairs, *pair_key)
+             .join(_blocks(c, b_c, "c", c_has_off, groups).withColumn("qblk", every(b_q)).repartition(n_pairs, *pair_key),
+                   pair_key))
+    if exclude is None:
+        pairs = pairs.withColumns({name: F.lit(None).cast("array<bigint>") for name in ("ex_q", "ex_c")})
     else:
-        stream, side, side_key = q_blocks.withColumn("cblk", every(b_c)), None, None
-    stream = stream.repartition(n_pairs, *pair_key)
-    if exclude is not None:
-        ex = (exclude.select(F.col(query_id).cast("bigint").alias("_q"),
-                             F.col(cand_id).cast("bigint").alias("_c"),
-                             *([F.col(group).cast("string").alias("grp")] if group else []))
-              .where(F.col("_q").isNotNull() & F.col("_c").isNotNull())
-              .withColumn("qblk", F.pmod(F.xxhash64("_q"), F.lit(b_q)))
-              .withColumn("cblk", F.pmod(F.xxhash64("_c"), F.lit(b_c)))
-              .groupBy(*pair_key)
-              .agg(F.collect_set(F.struct("_q", "_c")).alias("_ex"))
-              .select(*pair_key,
-                      F.transform("_ex", lambda r: r["_q"]).alias("ex_q"),
-                      F.transform("_ex", lambda r: r["_c"]).alias("ex_c"))
-              .repartition(n_pairs, *pair_key))
-        stream = stream.join(ex, pair_key, "left")
-    else:
-        stream = (stream.withColumn("ex_q", F.lit(None).cast("array<bigint>"))
-                  .withColumn("ex_c", F.lit(None).cast("array<bigint>")))
-    if side is not None:
-        pairs = stream.join(F.broadcast(side), [*groups, side_key])
-    else:
-        # Neither side fits: candidate blocks are shuffled to their block pairs too.
-        pairs = stream.join(c_blocks, [*groups, "cblk"]).repartition(n_pairs, *pair_key)
-
-    scorer = _make_block_scorer(None if keep_all else n, metric, exclude_self,
-                                query_offset is not None, cand_offset is not None, group is not None)
+        seen = (exclude.withColumn("qblk", F.pmod(F.xxhash64("_q"), F.lit(b_q)))
+                .withColumn("cblk", F.pmod(F.xxhash64("_c"), F.lit(b_c)))
+                .groupBy(*pair_key).agg(F.collect_set(F.struct("_q", "_c")).alias("_ex"))
+                .select(*pair_key, F.col("_ex._q").alias("ex_q"), F.col("_ex._c").alias("ex_c")))
+        pairs = pairs.join(seen.repartition(n_pairs, *pair_key), pair_key, "left")
+    scorer = _make_block_scorer(n, metric, exclude_self, q_has_off, c_has_off, bool(groups))
     scored = pairs.select(*groups, "q_ids", "q_flat", "q_off", "c_ids", "c_flat", "c_off", "ex_q", "ex_c").mapInPandas(
-        scorer, SCORED_SCHEMA + (", grp string" if group else ""))
-    if b_c > 1 and not keep_all:
-        scored = top_n(scored.drop("rank"), [*groups, "qid"], "score", "cid", n)
-    return scored.select(*([F.col("grp").alias(group)] if group else []), F.col("qid").cast("int").alias(query_id), F.col("rank").cast("int"),
-                         F.col("cid").cast("int").alias(cand_id), "score")
+        scorer, SCORED_SCHEMA + (", grp string" if groups else ""))
+    return scored if n is None or b_c == 1 else top_n(scored.drop("rank"), [*groups, "qid"], "score", "cid", n)
 
 
 def candidate_pairs(users: DataFrame, movies: DataFrame, exclude: DataFrame | None = None,
                     block: int = CANDIDATE_BLOCK) -> DataFrame:
     """Every ``(user_id, movie_id)`` pairing of the two id sets, minus ``exclude``.
 
-    The result is the full product by definition, so its size is
-    ``users x movies``; it is produced by joining each user to every movie
-    block through the block number (an equi-join) and exploding the block,
-    so no task holds more than one block of movies at a time.
+    The result is the full product by definition, and its pairs are written
+    where they arise.  Only a row per user and block of movies moves, with the
+    movies of that block which the user may not get; a block holds a bounded
+    number of movies, and so does each of these lists.
     """
     spark = users.sparkSession
-    m = movies.select(F.col("movie_id").cast("int").alias("movie_id")).distinct()
-    m = m.persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED.append(m)
+    m = reuse(movies.select(F.col("movie_id").cast("int").alias("movie_id")).where("movie_id is not null").distinct())
     n_m = m.count()
     if n_m == 0:
         return spark.createDataFrame([], "user_id int, movie_id int")
-    b = max(1, math.ceil(n_m / block))
-    m_blocks = (m.withColumn("_blk", F.pmod(F.xxhash64("movie_id"), F.lit(b)))
-                .groupBy("_blk").agg(F.collect_list("movie_id").alias("_ids")))
+    blocks = math.ceil(n_m / block)
+    number = F.pmod(F.xxhash64("movie_id"), F.lit(blocks))
+    m_blocks = m.groupBy(number.alias("_blk")).agg(F.collect_list("movie_id").alias("_ids"))
     u = (users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-         .withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(b - 1)))))
-    pairs = (u.join(F.broadcast(m_blocks) if n_m * 4 <= BROADCAST_LIMIT else m_blocks, "_blk")
-             .select("user_id", F.explode("_ids").alias("movie_id")))
+         .withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))))
+    left = F.col("_ids")
     if exclude is not None:
-        pairs = pairs.join(exclude.select("user_id", "movie_id").distinct(),
-                           ["user_id", "movie_id"], "left_anti")
-    return pairs
+        barred = (exclude.select(F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"))
+                  .groupBy("user_id", number.alias("_blk")).agg(F.collect_set("movie_id").alias("_barred")))
+        u = u.join(barred, ["user_id", "_blk"], "left")
+        left = F.array_except("_ids", F.coalesce("_barred", F.array().cast("array<int>")))
+    return (u.join(F.broadcast(m_blocks) if n_m * 4 <= BROADCAST_LIMIT else m_blocks, "_blk")
+            .select("user_id", F.explode(left).alias("movie_id")))

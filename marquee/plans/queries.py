@@ -8,7 +8,6 @@ return what they saved, read back from storage.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from marquee.operators.credits import enrich_details, first_director as _first_d
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs
 from marquee.plans import evaluate, ingest, profiles, recommend, similar_titles
-from marquee.session import ensure_checkpoint_dir, reuse, run_folder
+from marquee.session import ensure_checkpoint_dir, job_caches, reuse, run_folder, saves_result, side_by_side
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
 from marquee.sources.movies_feed import import_movies, scan_catalog
@@ -167,21 +166,25 @@ def rating_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
     return stats.rating_histogram(Inputs(spark, folder).ratings)
 
 
+@saves_result
 def top_rated_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder, reuse=True)
     return stats.top_rated_movies(inp.ratings, inp.catalog)
 
 
+@saves_result
 def genre_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder, reuse=True)
     return stats.genre_rating_stats(inp.movies, inp.ratings)
 
 
+@saves_result
 def director_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder, reuse=True)
     return stats.director_rating_stats(inp.details, inp.ratings)
 
 
+@saves_result
 def orphan_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder, reuse=True)
     return stats.orphan_ratings(inp.ratings, inp.catalog)
@@ -205,6 +208,7 @@ def known_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return cat.known_movies(ids, inp.catalog)
 
 
+@saves_result
 def rated_movie_titles_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder, reuse=True)
     return cat.rated_movie_titles(inp.svd_item_factors, inp.ratings, inp.catalog)
@@ -218,6 +222,7 @@ def top_cast_query(spark: SparkSession, folder: str) -> DataFrame:
     return _top_cast(Feeds(spark, folder).credits)
 
 
+@saves_result
 def movie_brief_query(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder, reuse=True)
     ids = (inp.als_item_factors.select("movie_id")
@@ -227,21 +232,24 @@ def movie_brief_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- rating cells and the SVD matrix ------------------------------------------------
 
+@saves_result
 def prune_sparse_query(spark: SparkSession, folder: str) -> DataFrame:
     cells = reuse(cell_ops.rating_cells(Inputs(spark, folder).ratings))
     return cell_ops.prune_sparse(cells)
 
 
+@saves_result
 def mean_center_query(spark: SparkSession, folder: str) -> DataFrame:
     cells = reuse(cell_ops.rating_cells(Inputs(spark, folder).ratings))
     return cell_ops.mean_center(reuse(cell_ops.prune_sparse(cells)))
 
 
+@saves_result
 def rating_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return cell_ops.rating_matrix(Inputs(spark, folder).ratings)
 
 
+@job_caches()
 def upsert_latest_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all rating rows into the current-rating table, then merge them again.
 
@@ -290,34 +298,35 @@ def als_predict_one_query(spark: SparkSession, folder: str) -> DataFrame:
         "request_id", "user_id", "movie_id", "prediction")
 
 
+@saves_result
 def als_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder)
     return recommend.als_recommend(inp.requests, inp.als_user_factors, inp.als_item_factors)
 
 
+@saves_result
 def unseen_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     users = inp.requests.select("user_id").distinct()
     rated = inp.ratings.select("user_id", "movie_id").join(users, "user_id", "left_semi")
     return candidate_pairs(users, inp.catalog.select("movie_id"), exclude=rated)
 
 
+@saves_result
 def scores_with_support_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return recommend.scores_with_support(inp.requests, inp.ratings, inp.catalog,
                                          inp.als_user_factors, inp.als_item_factors)
 
 
+@saves_result
 def als_recommend_popular_unseen_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return recommend.als_recommend_popular_unseen(inp.requests, inp.ratings, inp.catalog,
                                                   inp.als_user_factors, inp.als_item_factors)
 
 
+@job_caches()
 def als_recommend_all_users_query(spark: SparkSession, folder: str) -> DataFrame:
     """Batch ALS recommendations for every model user, saved as a table."""
     work = _work(spark, "als_recommendations")
@@ -327,46 +336,48 @@ def als_recommend_all_users_query(spark: SparkSession, folder: str) -> DataFrame
     return write_and_read(recs, f"{work}/recommendations")
 
 
+@job_caches()
 def train_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, fit ALS on the positional triples, measure training error, save and reload."""
     work = _work(spark, "als_model")
     inp = Inputs(spark, folder)
     triples = reuse(inp.triples.select("user_id", "movie_id", "rating"))
-    # The profile of the strict ratings table is independent of the fit.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        profile = pool.submit(lambda: stats.dataset_profile(inp.ratings).first())
-        model = als_ops.train_als(triples)
-        als_ops.save_als(model, f"{work}/model")
+
+    def fit():
+        als_ops.save_als(als_ops.train_als(triples), f"{work}/model")
         reloaded = als_ops.load_als(f"{work}/model")
-        error = als_ops.training_error(reloaded, triples).first()
-        counts = profile.result()
+        return reloaded, als_ops.training_error(reloaded, triples).first()
+
+    # The profile of the strict ratings table is independent of the fit.
+    counts, (reloaded, error) = side_by_side(lambda: stats.dataset_profile(inp.ratings).first(), fit)
     return spark.createDataFrame(
         [(counts["n_ratings"], counts["n_users"], counts["n_movies"], reloaded.rank, error["mse"])],
         "n_ratings bigint, n_users bigint, n_movies bigint, rank int, mse double")
 
 
+@saves_result
 def als_fitted_factors_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     triples = reuse(Inputs(spark, folder).triples)
     return als_ops.fitted_factors(als_ops.train_als(triples))
 
 
 # ---- SVD ----------------------------------------------------------------------------
 
+@saves_result
 def svd_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors)
 
 
+@saves_result
 def svd_recommend_unseen_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors, unseen=True)
 
 
+@job_caches()
 def svd_recommend_unseen_all_users_query(spark: SparkSession, folder: str) -> DataFrame:
     """Batch unrated SVD picks for every model user, saved as a table."""
     work = _work(spark, "svd_recommendations")
@@ -376,8 +387,8 @@ def svd_recommend_unseen_all_users_query(spark: SparkSession, folder: str) -> Da
     return write_and_read(recs, f"{work}/recommendations")
 
 
+@saves_result
 def svd_audience_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return recommend.svd_audience(inp.resolved, inp.ratings, inp.svd_user_factors,
                                   inp.svd_item_factors)
@@ -388,12 +399,13 @@ def _seeds(inp: Inputs) -> DataFrame:
         F.col("movie_id").alias("seed_id"))
 
 
+@saves_result
 def svd_similar_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder)
     return recommend.svd_similar(_seeds(inp), inp.svd_item_factors)
 
 
+@job_caches()
 def svd_similar_all_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ten nearest movies by cosine for every model movie, saved as a table."""
     work = _work(spark, "svd_neighbours")
@@ -402,8 +414,8 @@ def svd_similar_all_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read(table, f"{work}/neighbours")
 
 
+@saves_result
 def svd_picks_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     recs = recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors)
@@ -411,8 +423,8 @@ def svd_picks_report_query(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "rank", "movie_id", "title", "first_rating")
 
 
+@saves_result
 def svd_unseen_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     recs = recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors,
                                    inp.svd_item_factors, unseen=True)
@@ -420,8 +432,8 @@ def svd_unseen_report_query(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "rank", "movie_id", "title", "first_rating")
 
 
+@saves_result
 def svd_similar_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     rated = inp.ratings.select(F.col("movie_id").alias("seed_id")).distinct()
     seeds = _seeds(inp).join(rated, "seed_id", "left_semi")
@@ -430,6 +442,7 @@ def svd_similar_report_query(spark: SparkSession, folder: str) -> DataFrame:
         "seed_id", "rank", "movie_id", "title", "first_rating")
 
 
+@job_caches()
 def train_svd_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the exact truncated SVD, save it, reload it and report its singular values."""
     work = _work(spark, "svd_model")
@@ -438,6 +451,7 @@ def train_svd_model_query(spark: SparkSession, folder: str) -> DataFrame:
     return svd_ops.load_svd(spark, f"{work}/model").singular_values
 
 
+@job_caches()
 def svd_train_randomized_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the randomised truncated SVD, save it and report its singular values."""
     work = _work(spark, "svd_randomized")
@@ -446,16 +460,17 @@ def svd_train_randomized_query(spark: SparkSession, folder: str) -> DataFrame:
     return svd_ops.load_svd(spark, f"{work}/model").singular_values
 
 
+@saves_result
 def svd_fitted_factors_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return svd_ops.fitted_factors(svd_ops.train_svd(Inputs(spark, folder).triples))
 
 
+@saves_result
 def compare_svd_als_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return evaluate.compare_svd_als(Inputs(spark, folder, reuse=True).ratings)
 
 
+@job_caches()
 def tune_als_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of six ALS settings; the best one is fitted on all ratings and saved."""
     work = _work(spark, "tuned_als_model")
@@ -471,21 +486,19 @@ def _bundle(inp: Inputs) -> DataFrame:
         svd_users=inp.svd_user_factors, svd_items=inp.svd_item_factors, resolved=inp.resolved)
 
 
+@saves_result
 def recommend_all_query(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return _bundle(Inputs(spark, folder, reuse=True))
 
 
+@saves_result
 def train_and_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save both models, reload them, and answer all requests from the reloaded models."""
     work = _work(spark, "train_and_recommend")
     inp = Inputs(spark, folder, reuse=True)
     triples = reuse(inp.triples.select("user_id", "movie_id", "rating"))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        fits = [pool.submit(lambda: als_ops.save_als(als_ops.train_als(triples), f"{work}/als")),
-                pool.submit(lambda: svd_ops.save_svd(svd_ops.train_svd(triples), f"{work}/svd"))]
-        for fit in fits:
-            fit.result()
+    side_by_side(lambda: als_ops.save_als(als_ops.train_als(triples), f"{work}/als"),
+                 lambda: svd_ops.save_svd(svd_ops.train_svd(triples), f"{work}/svd"))
     als_users, als_items = als_ops.als_factor_tables(als_ops.load_als(f"{work}/als"))
     svd = svd_ops.load_svd(spark, f"{work}/svd")
     return recommend.recommend_all(
@@ -494,6 +507,7 @@ def train_and_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
         svd_items=svd_ops.without_noise(svd.item_factors), resolved=inp.resolved, with_score=True)
 
 
+@job_caches()
 def recommendations_json_query(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all requests and write one JSON document per request as text."""
     work = _work(spark, "recommendations_json")
@@ -568,22 +582,22 @@ def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFra
     return rq.answers(spark, paths)
 
 
+@saves_result
 def approx_similar_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate ten nearest movies by cosine for every SVD movie vector."""
     from marquee.plans.neighbours import approx_similar
-    ensure_checkpoint_dir(spark)
     return approx_similar(Feeds(spark, folder).svd_item_factors)
 
 
+@saves_result
 def holdout_ranking_quality_query(spark: SparkSession, folder: str) -> DataFrame:
     """Hit rate at ten of ALS and SVD lists on each user's held-out latest rating."""
-    ensure_checkpoint_dir(spark)
     return evaluate.holdout_ranking_quality(Inputs(spark, folder, reuse=True).ratings)
 
 
+@saves_result
 def neighbour_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each movie's ten SVD neighbours that are also its ten nearest by ALS vectors."""
-    ensure_checkpoint_dir(spark)
     feeds = Feeds(spark, folder)
     return evaluate.neighbour_overlap(feeds.svd_item_factors, feeds.als_item_factors)
 
@@ -601,27 +615,29 @@ def cold_start_popular_query(spark: SparkSession, folder: str) -> DataFrame:
                                        inp.als_user_factors, inp.svd_user_factors)
 
 
+@saves_result
 def also_liked_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     """The ten movies that share most fans with each well-supported movie."""
     return similar_titles.also_liked_movies(Inputs(spark, folder, reuse=True).ratings)
 
 
+@saves_result
 def cold_start_similar_query(spark: SparkSession, folder: str) -> DataFrame:
     """Titles with similar genres, director and cast for movies the SVD model does not know."""
     inp = Inputs(spark, folder)
     return similar_titles.cold_start_similar(inp.movies, inp.details, inp.svd_item_factors)
 
 
+@saves_result
 def recommend_by_genre_query(spark: SparkSession, folder: str) -> DataFrame:
     """Unrated picks of the ALS model within each requesting user's favourite genres."""
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return profiles.recommend_by_genre(inp.requests, inp.ratings, inp.movies,
                                        inp.als_user_factors, inp.als_item_factors)
 
 
+@saves_result
 def als_fold_in_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten unrated movies for users who have rated but are missing from the ALS model."""
-    ensure_checkpoint_dir(spark)
     inp = Inputs(spark, folder, reuse=True)
     return recommend.als_recommend_new_users(inp.ratings, inp.als_user_factors, inp.als_item_factors)

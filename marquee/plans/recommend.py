@@ -7,8 +7,6 @@ share the work.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from marquee.operators.als import fold_in_users
 from marquee.operators.catalog import known_movies, known_users, movie_brief
 from marquee.operators.scoring import top_n_scores
 from marquee.operators.stats import MIN_SUPPORT
-from marquee.session import reuse
+from marquee.session import reuse, saved, side_by_side
 
 TOP_N = 10
 LIST_SIZE = 5
@@ -163,19 +161,16 @@ def described_lists(users: DataFrame, seeds: DataFrame, *, ratings: DataFrame, m
     Both tables hold ``list_no``, ``position``, the ranking ``score`` and the
     description of each movie.
     """
-    # The three rankings are independent: each sizes its inputs with a small
-    # job, so they are prepared from separate threads and their jobs overlap.
-    # Each ranking feeds both the candidate set and its own list; caching the
-    # (at most ten rows per key) results keeps the scoring from running twice.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        picks_f = pool.submit(svd_recommend, users, ratings, svd_users, svd_items, unseen=True)
-        similar_f = pool.submit(svd_similar, seeds, svd_items)
-        als_f = pool.submit(als_recommend, users, als_users, als_items)
-        picks, similar, als = (reuse(f.result()) for f in (picks_f, similar_f, als_f))
-
+    # Each ranking feeds both the candidate set and its own list.  Saved as tables (at
+    # most ten rows per key), they are made once, and later plans start from a plain scan.
+    spark = ratings.sparkSession
+    picks, similar, als = side_by_side(
+        lambda: saved(lambda: svd_recommend(users, ratings, svd_users, svd_items, unseen=True), "svd-picks", spark),
+        lambda: saved(lambda: svd_similar(seeds, svd_items), "svd-similar", spark),
+        lambda: saved(lambda: als_recommend(users, als_users, als_items), "als-picks", spark))
     ids = (picks.select("movie_id").unionByName(similar.select("movie_id"))
            .unionByName(als.select("movie_id")).distinct())
-    briefs = reuse(movie_brief(ids, movies, ratings, details))
+    briefs = saved(lambda: movie_brief(ids, movies, ratings, details), "movie-briefs", spark)
 
     def lists(ranked: DataFrame, key: str, list_no: int) -> DataFrame:
         return brief_lists(ranked, key, briefs).select(

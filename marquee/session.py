@@ -7,10 +7,15 @@ all executors, so the files survive the loss of any one machine.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package relies on.
 RECOMMENDED_CONF = {
@@ -90,7 +95,63 @@ def reliable(df):
     return out
 
 
+# What the job at hand has cached; None outside of any job.
+_HELD: ContextVar[list | None] = ContextVar("held", default=None)
+
+
+@contextmanager
+def job_caches() -> Iterator[None]:
+    """Free on leaving what :func:`reuse` and :func:`held` cached inside.
+
+    Write results before leaving: what is computed later finds the caches
+    gone and starts from the input again.  Jobs may nest and run side by side;
+    each frees its own caches only.  Also serves as a decorator.
+    """
+    held: list = []
+    outer = _HELD.set(held)
+    try:
+        yield
+    finally:
+        _HELD.reset(outer)
+        for cached in reversed(held):
+            cached.unpersist()
+
+
+def held(cached):
+    """Leave a cached DataFrame or a broadcast to the job at hand, which frees it when it ends."""
+    job = _HELD.get()
+    if job is not None:
+        job.append(cached)
+    return cached
+
+
 def reuse(df):
     """Cache ``df`` for several uses within one job (recomputed from lineage if a block is lost)."""
     from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return held(df.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def side_by_side(*tasks: Callable[[], object]) -> list:
+    """Run independent parts of a job at the same time, so that their Spark jobs overlap."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        running = [pool.submit(copy_context().run, task) for task in tasks]
+        return [part.result() for part in running]
+
+
+def saved(make: Callable[[], DataFrame], name: str, spark: SparkSession) -> DataFrame:
+    """The table that ``make`` describes, written to the shared work folder; its caches are freed.
+
+    What builds on it reads a plain table and does not repeat its plan.
+    """
+    from marquee.sources.sinks import write_and_read
+    with job_caches():
+        return write_and_read(make(), run_folder(spark, name))
+
+
+def saves_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query ``(spark, folder)`` a job that returns its result as a written table."""
+    @functools.wraps(query)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return saved(lambda: query(spark, folder), query.__name__.removesuffix("_query"), spark)
+
+    return run

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.catalog import known_movies, look_up_title, title_index
-from marquee.operators.scoring import release
 from marquee.plans.recommend import answer_requests, described_lists
+from marquee.session import job_caches
 from marquee.sources.sinks import write_and_read
 from marquee.streaming.ratings import StreamPaths
 from marquee.streaming.sinks import REQUESTS_SCHEMA, read_batches, read_landing, start, write_batch
@@ -35,6 +35,7 @@ class ServingTables:
     by_seed: DataFrame    # seed_id, likewise
 
 
+@job_caches()
 def prepare_serving(path: str, *, movies: DataFrame, catalog: DataFrame, als_users: DataFrame,
                     svd_users: DataFrame, svd_items: DataFrame, **tables: DataFrame) -> ServingTables:
     """Save the lists of all users and titles of the models, and the title index, below ``path``."""
@@ -42,11 +43,9 @@ def prepare_serving(path: str, *, movies: DataFrame, catalog: DataFrame, als_use
     seeds = known_movies(svd_items.select("movie_id"), catalog).select(F.col("movie_id").alias("seed_id"))
     by_user, by_seed = described_lists(users, seeds, movies=movies, als_users=als_users, svd_users=svd_users,
                                        svd_items=svd_items, **tables)
-    saved = ServingTables(titles=write_and_read(title_index(movies), f"{path}/titles"),
-                          by_user=write_and_read(by_user, f"{path}/by-user"),
-                          by_seed=write_and_read(by_seed, f"{path}/by-seed"))
-    release()
-    return saved
+    return ServingTables(titles=write_and_read(title_index(movies), f"{path}/titles"),
+                         by_user=write_and_read(by_user, f"{path}/by-user"),
+                         by_seed=write_and_read(by_seed, f"{path}/by-seed"))
 
 
 def requests_stream(spark: SparkSession, landing: str, pattern: str | None = None,
