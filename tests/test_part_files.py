@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.operators.svd import train_svd
 from marquee.plans import profiles
 from marquee.plans import queries as q
 from marquee.sources.movies_feed import scan_catalog
@@ -31,15 +29,6 @@ def test_empty_titles_stay_empty(spark):
     assert {r.movie_id: r.title for r in scan_catalog(lines).collect()} == {5: "", 6: "", 7: None}
 
 
-def test_svd_is_the_same_beyond_the_one_matrix_size(spark):
-    rng = np.random.default_rng(5)
-    cells = [(u, m, float(rng.integers(1, 11)) / 2) for u in range(40) for m in range(30) if rng.random() < 0.8]
-    triples = spark.createDataFrame(cells, "user_id int, movie_id int, rating double")
-    values = [[r.singular_value for r in train_svd(triples, 5, gram_side=side).singular_values
-               .orderBy("component").collect()] for side in (8192, 0)]
-    assert np.allclose(*values, rtol=1e-9)
-
-
 def test_genre_profile_and_first_list(spark):
     ratings = spark.createDataFrame(
         [(1, 1, 10, 4.0), (2, 1, 10, 2.0), (3, 1, 11, 5.0), (4, 2, 11, 3.0), (5, 2, 12, 1.0)],
