@@ -2,14 +2,14 @@
 
 * :func:`start_import_ratings` appends accepted rows to the ratings table
   and rejected lines to the quarantine, both from one scan per micro-batch.
-* :func:`start_movie_rating_stats` and :func:`start_monthly_rating_counts`
-  keep running counts and sums in Spark's state store (update mode) and log
-  each batch's changed groups; the current table is every group's latest
-  logged row.  Month keys come from the rating's own time, and no watermark
-  is set, so late lines still count in their month.
-* :func:`start_upsert_latest_ratings` merges each batch into the
-  current-rating table; the merge keeps the largest ``(ts, line_id)`` per
-  pair, so a late line carrying an older time never overwrites a newer one.
+* :func:`start_movie_rating_stats`, :func:`start_monthly_rating_counts` and
+  :func:`start_upsert_latest_ratings` are streaming aggregations.  Spark keeps
+  one row per movie, month or (user, movie) pair in its state store, and the
+  current table is read from there, so reading costs one row per group however
+  many batches ran.  Month keys come from the rating's own time, and no
+  watermark is set, so late lines still count in their month.  The latest
+  rating of a pair is the one with the largest ``(ts, line_id)``: a late line
+  with an older time never replaces a newer one.
 
 All jobs resume from their checkpoint after a stop without loss or double
 counting (see :mod:`marquee.streaming.sinks`).
@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.cells import latest_ratings
 from marquee.sources.ratings_feed import import_ratings, import_ratings_rejects
-from marquee.streaming.sinks import (RATING_LINES_SCHEMA, latest_per_key, read_batches,
-                                     read_landing, start, write_batch)
+from marquee.streaming.sinks import (RATING_LINES_SCHEMA, keep_state, read_batches, read_landing, read_state,
+                                     start, write_batch)
 
 RATINGS_SCHEMA = "line_id bigint, user_id int, movie_id int, rating double, ts bigint"
 REJECTS_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
@@ -71,33 +70,25 @@ def quarantined_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_batches(spark, paths.table("quarantine"), REJECTS_SCHEMA).drop("batch_id")
 
 
-def _start_running_totals(groups: DataFrame, keys: list[str], paths: StreamPaths,
-                          **trigger) -> StreamingQuery:
-    totals = groups.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_ratings"),
-                                       F.sum("rating").alias("sum_rating"))
-    out = paths.table("totals")
+def _start_running_totals(groups: DataFrame, key: str, paths: StreamPaths, **trigger) -> StreamingQuery:
+    totals = groups.groupBy(key).agg(F.count(F.lit(1)), F.sum("rating"))
+    return keep_state(totals, paths.checkpoint, **trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    return start(totals, handle, paths.checkpoint, output_mode="update", **trigger)
 
-
-def _current_totals(spark: SparkSession, paths: StreamPaths, keys: str) -> DataFrame:
-    log = read_batches(spark, paths.table("totals"), f"{keys}, n_ratings bigint, sum_rating double")
-    key_names = [k.split()[0] for k in keys.split(",")]
-    return latest_per_key(log, key_names, ["n_ratings", "sum_rating"])
+def _current_totals(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
+    """``(key, n_ratings, avg_rating)`` from the totals that the stream keeps."""
+    totals = read_state(spark, paths.checkpoint, key, "count bigint, sum double")
+    return totals.select("key.*", F.col("value.count").alias("n_ratings"),
+                         (F.col("value.sum") / F.col("value.count")).alias("avg_rating"))
 
 
 def start_movie_rating_stats(lines: DataFrame, paths: StreamPaths, **trigger) -> StreamingQuery:
     """Keep per-movie rating count and sum current as lines stream in."""
-    return _start_running_totals(import_ratings(lines), ["movie_id"], paths, **trigger)
+    return _start_running_totals(import_ratings(lines), "movie_id", paths, **trigger)
 
 
 def movie_rating_stats(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    totals = _current_totals(spark, paths, "movie_id int")
-    return totals.select("movie_id", "n_ratings",
-                         (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
+    return _current_totals(spark, paths, "movie_id int")
 
 
 def rating_month(ts: str = "ts"):
@@ -116,61 +107,24 @@ def rating_month(ts: str = "ts"):
 def start_monthly_rating_counts(lines: DataFrame, paths: StreamPaths, **trigger) -> StreamingQuery:
     """Keep count and sum of ratings per month of the rating time."""
     months = import_ratings(lines).withColumn("month", rating_month())
-    return _start_running_totals(months, ["month"], paths, **trigger)
+    return _start_running_totals(months, "month", paths, **trigger)
 
 
 def monthly_rating_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    totals = _current_totals(spark, paths, "month string")
-    return totals.select("month", "n_ratings",
-                         (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
+    return _current_totals(spark, paths, "month string")
 
 
-CURRENT_SCHEMA = "user_id int, movie_id int, rating double, ts bigint, line_id bigint"
-COMPACT_EVERY = 10
+def start_upsert_latest_ratings(lines: DataFrame, paths: StreamPaths, **trigger) -> StreamingQuery:
+    """Keep the latest rating of every (user, movie) pair as lines stream in."""
+    latest = import_ratings(lines).groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "line_id", "rating")))
+    return keep_state(latest, paths.checkpoint, **trigger)
 
 
-def start_upsert_latest_ratings(lines: DataFrame, paths: StreamPaths,
-                                compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
-    """Merge each micro-batch's latest rating per pair into the current-rating table.
+def current_ratings(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
+    """The current-rating table, as of batch ``upto`` (default: the last one that ended).
 
-    Every batch logs its own per-pair winners under ``batch_id=N``.  Every
-    ``compact_every`` batches the table is compacted: the latest committed
-    snapshot and the logs after it are merged into a new snapshot, and only
-    then is a one-row commit marker written for it.  Readers use the latest
-    committed snapshot plus the logs after it, so a compaction that dies
-    half-way is ignored and a replayed batch rewrites the same files.
+    Spark keeps the state of the latest hundred batches.
     """
-    out = paths.table("current")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_ratings(import_ratings(batch)), out, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_current_ratings(batch.sparkSession, paths, batch_id)
-
-    return start(lines, handle, paths.checkpoint, **trigger)
-
-
-def _committed_snapshot(spark: SparkSession, paths: StreamPaths, upto: int | None) -> int | None:
-    commits = read_batches(spark, paths.table("snapshot_commits"), "upto int")
-    if upto is not None:
-        commits = commits.where(F.col("batch_id") <= upto)
-    return commits.agg(F.max("batch_id")).first()[0]
-
-
-def current_ratings(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
-    """The current-rating table, as of batch ``upto`` (default: every batch written so far)."""
-    snap_id = _committed_snapshot(spark, paths, upto)
-    log = read_batches(spark, paths.table("current"), CURRENT_SCHEMA)
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    if snap_id is not None:
-        log = log.where(F.col("batch_id") > snap_id)
-        snapshot = read_batches(spark, paths.table("snapshot"), CURRENT_SCHEMA)
-        log = log.unionByName(snapshot.where(F.col("batch_id") == snap_id))
-    return latest_ratings(log.drop("batch_id"))
-
-
-def compact_current_ratings(spark: SparkSession, paths: StreamPaths, upto: int) -> None:
-    """Write the table as of batch ``upto`` as a snapshot, then commit it."""
-    write_batch(current_ratings(spark, paths, upto), paths.table("snapshot"), upto)
-    write_batch(spark.createDataFrame([(upto,)], "upto int"), paths.table("snapshot_commits"), upto)
+    latest = read_state(spark, paths.checkpoint, "user_id int, movie_id int",
+                        "max struct<ts:bigint,line_id:bigint,rating:double>", upto)
+    return latest.select("key.*", "value.max.rating", "value.max.ts", "value.max.line_id")

@@ -83,7 +83,30 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For a log of per-batch full values, the values of each key's latest batch."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def keep_state(groups: DataFrame, checkpoint: str, available_now: bool = True,
+               processing_time: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregation for its state alone; :func:`read_state` gives the current groups."""
+    writer = groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_state(spark: SparkSession, checkpoint: str, key: str, value: str, upto: int | None = None) -> DataFrame:
+    """``(key, value)``: one row per group of the aggregation that runs on ``checkpoint``.
+
+    ``key`` and ``value`` are the fields of each; before the first batch has
+    ended there are no groups.
+    """
+    reader = spark.read.format("statestore")
+    if upto is not None:
+        reader = reader.option("batchId", upto)
+    try:
+        return reader.load(checkpoint).select("key", "value")
+    except Exception as err:
+        if "STDS_" in str(err) and "UNAVAILABLE" in str(err) or "STDS_NO_" in str(err):
+            fields = lambda s: f"struct<{', '.join(f.replace(' ', ':', 1) for f in s.split(', '))}>"
+            return spark.createDataFrame([], f"key {fields(key)}, value {fields(value)}")
+        raise

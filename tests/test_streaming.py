@@ -97,16 +97,22 @@ def test_late_lines_count_in_their_month(spark, scratch):
     assert got == [("2016-01", 1, 4.0), ("2016-02", 1, 2.0), ("2017-01", 1, 3.0)]
 
 
-def test_compacted_current_table(spark, lines, scratch):
+def test_current_table_as_of_an_earlier_batch(spark, lines, scratch):
     landing = f"{scratch}/landing"
     paths = rs.StreamPaths(f"{scratch}/job")
     land(spark, lines, landing, range(N_FILES))
     stream = rs.rating_lines_stream(spark, landing, "lines_*.parquet", max_files_per_trigger=1)
-    rs.start_upsert_latest_ratings(stream, paths, compact_every=2).awaitTermination()
-    snapshots = sorted(r.batch_id for r in spark.read.parquet(paths.table("snapshot_commits")).collect())
-    assert snapshots == [1, 3]
+    rs.start_upsert_latest_ratings(stream, paths).awaitTermination()
     want = latest_ratings(import_ratings(lines)).toPandas()
     assert compare(rs.current_ratings(spark, paths).toPandas(), want) is None
-    # As of an earlier batch, the table holds only what had arrived by then.
     early = rs.current_ratings(spark, paths, upto=0).count()
     assert 0 < early < len(want)
+
+
+def test_no_groups_before_the_first_batch(spark, scratch):
+    paths = rs.StreamPaths(f"{scratch}/job")
+    os.makedirs(f"{scratch}/landing")
+    stream = rs.rating_lines_stream(spark, f"{scratch}/landing")
+    rs.start_upsert_latest_ratings(stream, paths).awaitTermination()
+    assert rs.current_ratings(spark, paths).columns == ["user_id", "movie_id", "rating", "ts", "line_id"]
+    assert rs.current_ratings(spark, paths).count() == 0
