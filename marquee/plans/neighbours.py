@@ -1,138 +1,102 @@
-"""Approximate nearest movies by cosine: an inverted-file search over k-means clusters.
-
-Movie vectors are scaled to unit length and clustered with ``pyspark.ml``
-k-means (about ``sqrt(N)`` clusters).  Each cluster keeps a *radius*: a
-high quantile of the angles between its members and its centre.  The angle
-between a seed and any member of a cluster is at least the seed-centre
-angle minus that radius, which bounds the cosine a cluster can offer.
-
-Round 1 scores every seed against the members of its ``probe`` nearest
-clusters and notes its current ``n``-th best score.  Round 2 scores it
-against every other cluster whose bound still beats that score.  With the
-maximum radius (``radius_quantile=1``) no neighbour can be missed; a lower
-quantile ignores the outlying members of a cluster when bounding it and
-trades a little recall for fewer scored pairs.
-
-Both rounds use the blocked scorer of :mod:`marquee.operators.scoring` with
-the cluster as group, so no task holds more than one block pair and no pair
-list is ever materialised.  Returned scores are exact cosines.  Vectors
-without cluster structure prune little; they cost more time, not recall.
+"""Approximate nearest movies by cosine, from the leading coordinates of their vectors.
+
+The coordinates of a truncated SVD come in order of weight: the first few hold
+most of the length of a movie vector.  Movies are compared on as many of them
+as hold ``SHARE`` of the squared length, in single precision, and only the best
+few of each movie are compared again in full.  What a movie loses by this is at
+most what the remaining coordinates could add, so little is missed; the scores
+returned are exact cosines.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ranking import top_n
-from marquee.functions.vectors import as_double_array, is_zero_vector, norm, scale
-from marquee.operators.scoring import top_n_scores
-from marquee.session import reliable
+from marquee.functions.vectors import as_double_array, is_zero_vector
+from marquee.operators.scoring import BROADCAST_LIMIT
+from marquee.session import held, run_folder
+from marquee.sources.sinks import write_and_read
 
 N_NEIGHBOURS = 10
-FIRST_PROBES = 2
-RADIUS_QUANTILE = 0.9
-SEED = 42
+SHARE = 0.98            # of the squared length that the compared coordinates hold
+SECOND_LOOK = 3         # movies compared in full, as a multiple of the neighbours wanted
+SLICE = 512             # movies that a task compares at once
 
+_SCHEMA = "seed_id int, movie_id int, rank int, score double"
 
-def _probe_rows(seeds: DataFrame, centres: np.ndarray, radii: np.ndarray, first: int,
-                threshold: bool) -> DataFrame:
-    """Clusters each seed should probe.
 
-    Without ``threshold``: the ``first`` nearest clusters.  With it: every
-    other cluster whose cosine bound reaches the seed's column ``t``.
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def leading_coordinates(unit: np.ndarray, share: float = SHARE) -> int:
+    """How many first coordinates hold ``share`` of the squared length of unit vectors, on average."""
+    held_by = np.cumsum((unit ** 2).mean(axis=0))
+    return min(unit.shape[1], int(np.searchsorted(held_by, share * held_by[-1])) + 1)
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def approx_similar(items: DataFrame, n: int = N_NEIGHBOURS, share: float = SHARE,
+                   most_bytes: int = BROADCAST_LIMIT) -> DataFrame:
+    """``(seed_id, movie_id, rank, score)``: approximate ``n`` nearest movies by cosine.
+
+    All-zero vectors take no part.  The movies compared with are broadcast, in
+    as many portions as it takes to keep each below ``most_bytes``.
     """
-    spark = seeds.sparkSession
-    bc = spark.sparkContext.broadcast((centres, radii))
-
-    def probe(batches):
-        mu, rad = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            u = np.stack(pdf["features"].to_numpy())
-            u = u / np.linalg.norm(u, axis=1, keepdims=True)
-            sims = np.clip(u @ mu.T, -1.0, 1.0)
-            order = np.argsort(-sims, axis=1)
-            nearest = order[:, :first]
-            if not threshold:
-                rows, cols = np.repeat(np.arange(len(u)), nearest.shape[1]), nearest.ravel()
-            else:
-                bound = np.cos(np.maximum(0.0, np.arccos(sims) - rad[None, :]))
-                t = pdf["t"].to_numpy(dtype=np.float64)
-                keep = bound >= (np.nan_to_num(t, nan=-np.inf) - 1e-12)[:, None]
-                keep[np.arange(len(u))[:, None], nearest] = False
-                rows, cols = np.nonzero(keep)
-            yield pd.DataFrame({"seed_id": pdf["seed_id"].to_numpy()[rows].astype(np.int64),
-                                "features": pdf["features"].to_numpy()[rows],
-                                "cluster": cols.astype(np.int32)})
-
-    return seeds.mapInPandas(probe, "seed_id bigint, features array<double>, cluster int")
-
-
-def _scores_in_clusters(probes: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """``(seed_id, movie_id, score)``: the ``n`` best members of each cluster a seed probes."""
-    return top_n_scores(probes, members, n, query_id="seed_id", cand_id="movie_id", metric="cosine",
-                        exclude_self=True, group="cluster").select("seed_id", "movie_id", "score")
-
-
-def approx_similar(items: DataFrame, n: int = N_NEIGHBOURS, n_clusters: int | None = None,
-                   first_probes: int = FIRST_PROBES, radius_quantile: float = RADIUS_QUANTILE,
-                   seed: int = SEED) -> DataFrame:
-    """``(seed_id, movie_id, rank, score)``: approximate ``n`` nearest movies by cosine."""
     spark = items.sparkSession
-    vectors = (items.select(F.col("movie_id").cast("int").alias("movie_id"),
-                            as_double_array("features").alias("features"))
+    vectors = (items.select(F.col("movie_id").cast("int").alias("movie_id"), as_double_array("features").alias("features"))
                .where(~is_zero_vector("features")))
-    unit = vectors.select("movie_id", "features",
-                          array_to_vector(scale("features", F.lit(1.0) / norm("features"))).alias("u"))
-    unit = reliable(unit)
-    n_items = unit.count()
-    if n_items < 2:
-        return spark.createDataFrame([], "seed_id int, movie_id int, rank int, score double")
-    k = n_clusters or max(1, min(n_items, round(math.sqrt(n_items))))
-    model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="u", predictionCol="cluster").fit(unit)
-    centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
-    members = model.transform(unit).select("movie_id", "features", F.col("cluster").cast("int"))
-    members = reliable(members)
-
-    # Cluster radius: a quantile of member-to-centre angles (max when quantile is 1).
-    centre_bc = spark.sparkContext.broadcast(centres)
-
-    def angles(batches):
-        mu = centre_bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            u = np.stack(pdf["features"].to_numpy())
-            u = u / np.linalg.norm(u, axis=1, keepdims=True)
-            c = pdf["cluster"].to_numpy()
-            cos = np.clip(np.einsum("ij,ij->i", u, mu[c]), -1.0, 1.0)
-            yield pd.DataFrame({"cluster": c.astype(np.int32), "angle": np.arccos(cos)})
-
-    angle_rows = members.mapInPandas(angles, "cluster int, angle double")
-    if radius_quantile >= 1.0:
-        radius_rows = angle_rows.groupBy("cluster").agg(F.max("angle").alias("r"))
-    else:
-        radius_rows = angle_rows.groupBy("cluster").agg(
-            F.percentile_approx("angle", radius_quantile, 10000).alias("r"))
-    radii = np.zeros(k)
-    for row in radius_rows.collect():
-        radii[row["cluster"]] = row["r"]
-
-    seeds = members.select(F.col("movie_id").cast("bigint").alias("seed_id"), "features")
-    first_round = _probe_rows(seeds, centres, radii, first_probes, threshold=False)
-    round_one = reliable(_scores_in_clusters(first_round, members, n))
-    reached = (top_n(round_one, "seed_id", "score", "movie_id", n)
-               .groupBy("seed_id").agg(F.count(F.lit(1)).alias("_m"), F.min("score").alias("_t"))
-               .select("seed_id", F.when(F.col("_m") >= n, F.col("_t")).alias("t")))
-    second_round = _probe_rows(seeds.join(reached, "seed_id", "left"), centres, radii, first_probes, threshold=True)
-    round_two = _scores_in_clusters(second_round, members, n)
-    return (top_n(round_one.unionByName(round_two), "seed_id", "score", "movie_id", n)
-            .select("seed_id", "movie_id", F.col("rank").cast("int").alias("rank"), "score"))
+    first = vectors.first()
+    if first is None:
+        return spark.createDataFrame([], _SCHEMA)
+    portions = math.ceil(items.count() * 8 * (len(first["features"]) + 1) / most_bytes)
+
+    def nearest(portion: int) -> DataFrame:
+        others = vectors.where(F.pmod(F.xxhash64("movie_id"), F.lit(portions)) == portion).toArrow()
+        if not len(others):
+            return spark.createDataFrame([], _SCHEMA)
+        ids, full = others["movie_id"].to_numpy(), _unit(_vectors(others["features"].combine_chunks()))
+        lead = leading_coordinates(full, share)
+        known = held(spark.sparkContext.broadcast((ids, full, full[:, :lead].astype(np.float32))))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, full, short = known.value
+            look = min(len(ids), SECOND_LOOK * n)
+            for batch in batches:
+                for start in range(0, batch.num_rows, SLICE):
+                    part = batch.slice(start, SLICE)
+                    seeds, unit = part.column(0).to_numpy(), _unit(_vectors(part.column(1)))
+                    close = unit[:, :lead].astype(np.float32) @ short.T
+                    close[seeds[:, None] == ids] = -2
+                    best = np.argpartition(-close, look - 1, axis=1)[:, :look]
+                    scores = np.einsum("qd,qcd->qc", unit, full[best])
+                    order = np.lexsort((ids[best], -scores))
+                    best, scores = np.take_along_axis(best, order, 1), np.take_along_axis(scores, order, 1)
+                    other = ids[best] != seeds[:, None]
+                    rank = np.cumsum(other, axis=1)
+                    rows, at = np.nonzero(other & (rank <= n))
+                    yield pa.RecordBatch.from_pydict({"seed_id": seeds[rows], "movie_id": ids[best[rows, at]],
+                                                      "rank": rank[rows, at].astype(np.int32), "score": scores[rows, at]})
+
+        # Few rows can be much work: every core gets its share.
+        spread = vectors.repartition(max(spark.sparkContext.defaultParallelism, vectors.rdd.getNumPartitions()))
+        return spread.mapInArrow(run, _SCHEMA)
+
+    if portions == 1:
+        return nearest(0)
+    found = [write_and_read(nearest(k), run_folder(spark, "similar-portion")) for k in range(portions)]
+    together = found[0]
+    for table in found[1:]:
+        together = together.unionByName(table)
+    return top_n(together.drop("rank"), "seed_id", "score", "movie_id", n).select(
+        "seed_id", "movie_id", F.col("rank").cast("int").alias("rank"), "score")

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from marquee.plans.neighbours import approx_similar
+from marquee.plans.neighbours import approx_similar, leading_coordinates
 from marquee.plans.recommend import svd_similar
 from marquee.sources import Feeds
 
 
-@pytest.mark.parametrize("quantile, clusters", [(0.9, 5), (1.0, 5), (0.9, None)])
-def test_inverted_file_search_recall(spark, small_dir, quantile, clusters):
-    items = Feeds(spark, small_dir).svd_item_factors
-    got = approx_similar(items, radius_quantile=quantile, n_clusters=clusters).toPandas()
-    exact = svd_similar(items.withColumnRenamed("movie_id", "seed_id").select("seed_id"),
-                        items).toPandas()
-    want = set(zip(exact.seed_id, exact.movie_id))
-    found = set(zip(got.seed_id, got.movie_id))
-    assert len(want & found) >= 0.9 * len(want)
-    assert got.groupby("seed_id").size().max() <= 10
-    assert (got.seed_id != got.movie_id).all()
+@pytest.mark.parametrize("most_bytes", [1 << 26, 100_000])
+def test_recall_and_scores(spark, medium_dir, most_bytes):
+    items = Feeds(spark, medium_dir).svd_item_factors
+    got = approx_similar(items, most_bytes=most_bytes).toPandas()
+    exact = svd_similar(items.select(items.movie_id.alias("seed_id")), items).toPandas()
+    assert set(got.seed_id) == set(exact.seed_id) and (got.seed_id != got.movie_id).all()
     merged = got.merge(exact, on=["seed_id", "movie_id"], suffixes=("", "_exact"))
-    assert (merged.score == merged.score_exact).all()
-    ranks = got.sort_values(["seed_id", "rank"])
-    for _, g in ranks.groupby("seed_id"):
-        assert list(g["rank"]) == list(range(1, len(g) + 1))
+    assert len(merged) >= 0.9 * len(exact)
+    np.testing.assert_allclose(merged.score, merged.score_exact, atol=1e-12)
+    for _, g in got.sort_values(["seed_id", "rank"]).groupby("seed_id"):
+        assert list(g["rank"]) == list(range(1, 11))
         assert list(g["score"]) == sorted(g["score"], reverse=True)
 
 
-def test_recall_with_default_settings(spark, medium_dir):
-    items = Feeds(spark, medium_dir).svd_item_factors
-    got = approx_similar(items).toPandas()
-    exact = svd_similar(items.select(items.movie_id.alias("seed_id")), items).toPandas()
-    want = set(zip(exact.seed_id, exact.movie_id))
-    assert len(want & set(zip(got.seed_id, got.movie_id))) >= 0.9 * len(want)
+def test_fewer_coordinates_where_they_fall_off():
+    rows = np.random.default_rng(1).standard_normal((500, 100)) / np.arange(1, 101)
+    assert leading_coordinates(rows / np.linalg.norm(rows, axis=1, keepdims=True)) < 40
+
+
+def test_few_or_zero_vectors(spark):
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [1.0, 1.0])], "movie_id int, features array<double>")
+    assert sorted((r.seed_id, r.rank, r.movie_id, round(r.score, 6)) for r in approx_similar(items).collect()) == [
+        (1, 1, 3, 0.707107), (3, 1, 1, 0.707107)]
+    assert approx_similar(items.where("movie_id = 2")).count() == 0
