@@ -13,7 +13,7 @@ if it names the same licence: same name, version and conditions.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -78,6 +78,9 @@ TEMPLATES = [
       for notice in ("Licensed under CC {short} {v}.",
                      "This work is licensed under a Creative Commons {name} {v} {area} License.")),
 ]
+# Further licences of a choice follow the first one: "under the MIT License or the Apache License".
+TEMPLATES += [(name, "or " + notice.split(" under ", 1)[1]) for name, notice in TEMPLATES
+              if notice.startswith(("Licensed under the", "Released under the"))]
 # Words that tell licences apart.  "MIT-style" and "BSD-like" terms are other licences.
 _NAMES = frozenset("mit isc bsd style like apache mozilla gnu general lesser library affero cc cc0 nc nd sa commons "
                    "attribution noncommercial sharealike noderivatives".split())
@@ -181,25 +184,32 @@ class LicenceScanner:
         found = []
         for name, template, _, after, told in likely:
             size = len(template)
-            starts = sorted(i - after[pair] for i, pair in enumerate(zip(words, words[1:])) if pair in after)
-            slack, last = size // 4 + 1, None
-            for start in starts:
-                if last is not None and start - last <= slack:
+            enough, slack = self._coverage * size, size // 4 + 1
+            free, widened = 0, None     # where the last copy ends; the last start with a wide window
+            for start in sorted({i - after[pair] for i, pair in enumerate(zip(words, words[1:])) if pair in after}):
+                if start < free - slack:
                     continue
-                last = start
-                low = max(0, start - slack)
-                pairs = patience_pairs(words[low:start + size + 2 * slack], template)
-                if len(pairs) < self._coverage * size:
+                # Word for word first: a wider window would take in the neighbours of a copy among copies.
+                low = max(start, free)
+                window = words[low:start + size]
+                if sum(map(str.__eq__, window, template[low - start:])) < enough:
+                    if widened is not None and start - widened <= slack:
+                        continue
+                    widened, low = start, max(free, start - slack)
+                    window = words[low:start + size + 2 * slack]
+                pairs = patience_pairs(window, template)
+                if len(pairs) < enough:
                     continue
                 first, end = low + pairs[0][0], low + pairs[-1][0]
                 if telling_words(text[spans[first][0]:_NAME_END.match(text, spans[end][1]).end()]) == told:
                     found.append((name, len(pairs) / size, len(pairs), first, end))
-        kept: list[tuple] = []
-        for match in sorted(found, key=lambda m: (-m[2], -m[1], m[0], m[3])):
-            if all(match[4] < other[3] or match[3] > other[4] for other in kept):
-                kept.append(match)
-        return [(name, share, n, spans[a][0], spans[b][1])
-                for name, share, n, a, b in sorted(kept, key=lambda m: m[3])]
+                    free = end + 1
+        kept: list[tuple] = []          # notices that do not overlap, by (first, end, ...)
+        for name, share, n, first, end in sorted(found, key=lambda m: (-m[2], -m[1], m[0], m[3])):
+            at = bisect_left(kept, (first,))
+            if (at == 0 or kept[at - 1][1] < first) and (at == len(kept) or kept[at][0] > end):
+                insort(kept, (first, end, name, share, n))
+        return [(name, share, n, spans[a][0], spans[b][1]) for a, b, name, share, n in kept]
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
