@@ -118,3 +118,24 @@ def test_contained_items_match_brute_force(spark, make_docs):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in want}
     assert contained_items(docs, bench.where("false")).count() == 0
     assert contained_items(docs.where("false"), bench).count() == 0
+
+
+def test_items_without_spaces_and_short_items(spark, make_docs):
+    """Made-up items inside long texts: Chinese, Thai, and of fewer words than a shingle has."""
+    chinese, thai, short = "水在标准大气压下的沸点是多少度", "น้ำเดือดที่อุณหภูมิเท่าใด", "Boiling point of water"
+    long_text = "stone river cloud " * 3000
+    docs = make_docs(long_text + "说明：" + chinese + "。完。 " + long_text, "อ่าน" + thai + "จบ", long_text + short.lower() + "! " + long_text,
+                     "boiling of point water", chinese[:7], long_text, "Paris, France")
+    bench = spark.createDataFrame([(1, chinese), (2, thai), (3, short), (4, "paris"), (5, "..."), (6, "river cloud stone river cloud stone")],
+                                  "item_id bigint, text string")
+    got = sorted((r.doc_id, r.item_id) for r in contained_items(docs, bench).collect())
+    assert got == [(0, 1), (0, 6), (1, 2), (2, 3), (2, 6), (5, 6), (6, 4)]
+
+
+def test_many_items_in_one_document(spark, make_docs):
+    """A document that holds every item is compared without a copy of it per item."""
+    items = [f"item {k} asks what {k} and {k + 1} make when put together" for k in range(2000)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = make_docs(" ".join(items) + " filler" * 200_000, "nothing here")
+    rows = contained_items(docs, bench).collect()
+    assert len(rows) == 2000 and {(r.doc_id, r.containment) for r in rows} == {(0, 1.0)}
