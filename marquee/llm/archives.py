@@ -1,11 +1,14 @@
 """Fixity audit of web archives (WARC) by Merkle trees.
 
-Each record of an archive is hashed; ordered offset ranges of the archive are
-hashed over their records, then ranges of ranges, up to one root per archive.
-Two replicas are compared root first, and only ranges whose hashes differ are
-opened, down to the damaged records.  A lost or shortened record shifts all later
-ones of its archive, so the records of opened ranges are matched by id and
-digest, wherever they lie.
+Each record of an archive is hashed; ordered ranges of the archive are hashed
+over their records, then ranges of ranges, up to one root per archive.  Two
+replicas are compared root first, and only ranges whose hashes differ are
+opened, down to the damaged records.
+
+A lost or shortened record shifts all later ones, so ranges do not end at fixed
+offsets.  They end at records whose hash meets a condition, rarer from level to
+level.  Both replicas then cut alike but for the ranges around the damage, and
+a range is known by the record that it follows.
 """
 
 from __future__ import annotations
@@ -19,9 +22,8 @@ from marquee.session import run_folder
 from marquee.sources.sinks import write_and_read
 
 ARCHIVE_BYTES = 64 << 20    # size that archives are filled to (about)
-RANGE_BYTES = 1 << 18       # offset range of the lowest nodes
-FANOUT = 16                 # ranges below one node
-LEVELS = 9                  # the top range, 2^50 bytes, covers any archive
+FANOUT = 16                 # records of a lowest range, and ranges below one node, on average
+LEVELS = 5                  # the top one is the root, a whole archive
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
@@ -50,67 +52,92 @@ def hash_records(records: DataFrame) -> DataFrame:
                           F.sha2("record", 256).alias("digest"))
 
 
-def lay_out(hashes: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Add ``archive`` and ``offset``: where each record lies when archives are filled.
+def archive_count(hashes: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """How many archives a collection fills; all its replicas must be laid out over as many."""
+    return -(-(hashes.agg(F.sum("length")).first()[0] or 0) // archive_bytes) or 1
+
+
+def lay_out(hashes: DataFrame, archives: int) -> DataFrame:
+    """Add ``archive`` and ``offset``: where each record lies.
 
     Records are dealt to archives by a hash of their id and lie in id order.
     """
-    total = hashes.agg(F.sum("length")).first()[0] or 0
-    archive = F.pmod(F.xxhash64("record_id"), F.lit(-(-total // archive_bytes) or 1))
     before = (Window.partitionBy("archive").orderBy("record_id", "digest")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (hashes.withColumn("archive", archive)
+    return (hashes.withColumn("archive", F.pmod(F.xxhash64("record_id"), F.lit(archives)))
             .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))))
 
 
-def merkle_tree(records: DataFrame) -> DataFrame:
-    """``(level, archive, node, digest)`` over placed record hashes, level 0 lowest.
-
-    Node ``n`` of a level covers the n-th offset range of its size.  A range
-    holds a bounded number of records, and a node at most ``FANOUT`` others.
-    """
-    def node(rows: DataFrame, key, order: str, *parts: str) -> DataFrame:
-        return rows.groupBy("archive", key.alias("node")).agg(F.sha2(F.to_json(F.array_sort(
-            F.collect_list(F.struct(order, *parts)))), 256).alias("digest"))
-
-    levels = [node(records, F.floor(F.col("offset") / RANGE_BYTES), "offset", "length", "digest")]
-    for _ in range(LEVELS - 1):
-        levels.append(node(levels[-1], F.floor(F.col("node") / FANOUT), "node", "digest"))
-    return reduce(DataFrame.unionByName, [rows.withColumn("level", F.lit(k)) for k, rows in enumerate(levels)])
+def in_ranges(records: DataFrame) -> DataFrame:
+    """Add ``ranges``, for each level below the root the record that its range follows (empty at the start)."""
+    before = Window.partitionBy("archive").orderBy("offset", "record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    draw = F.xxhash64("record_id", "digest")
+    ends = [F.when(F.pmod(draw, F.lit(FANOUT ** (k + 1))) == 0, F.coalesce(F.col("record_id").cast("string"), F.lit("")))
+            for k in range(LEVELS - 1)]
+    return records.withColumn("ranges", F.array(*[F.coalesce(F.last(end, ignorenulls=True).over(before), F.lit(""))
+                                                  for end in ends], F.lit("")))
 
 
-def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Records that differ between two replicas of placed record hashes.
+def merkle_tree(ranged: DataFrame) -> DataFrame:
+    """``(level, archive, node, above, digest)`` over records of :func:`in_ranges`, level 0 lowest.
 
-    Inputs have ``(archive, offset, length, record_id, digest)``.  Returns
-    ``(archive, offset, record_id, status)``; ``status`` is ``changed``,
-    ``missing`` (only the first replica has it) or ``extra``.  The place is
-    that in the first replica, for extra records that in the second.  Records
-    that only moved are intact.  Two empty or equal replicas give no rows.
+    ``above`` is the node's parent.  Records that repeat count as one with its number of copies.
+    """
+    def nodes(rows: DataFrame, level: int, *parts: str) -> DataFrame:
+        held = F.array_sort(F.collect_list(F.struct("at", *parts)))
+        return (rows.groupBy("archive", F.col("ranges")[level].alias("node"))
+                .agg(F.first("ranges").alias("ranges"), F.min("at").alias("at"),
+                     F.sha2(F.to_json(F.transform(held, lambda r: F.struct(*[r[p] for p in parts]))), 256).alias("digest")))
+
+    single = ranged.groupBy("archive", "ranges", "record_id", "digest").agg(
+        F.min("offset").alias("at"), F.count(F.lit(1)).alias("copies"))
+    # Written, as every level above is made from it.
+    levels = [write_and_read(nodes(single, 0, "record_id", "digest", "copies"), run_folder(ranged.sparkSession, "merkle-leaves"))]
+    for level in range(1, LEVELS):
+        levels.append(nodes(levels[-1], level, "digest"))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(k).alias("level"), "archive", "node", F.col("ranges")[min(k + 1, LEVELS - 1)].alias("above"), "digest")
+        for k, rows in enumerate(levels)])
+
+
+def opened_records(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records of the lowest ranges that differ: ``(record_id, digest, at, own)``, ``own`` for the first replica.
+
+    All others are known to be equal without looking at them.
     """
     spark = first.sparkSession
+    first, second = (write_and_read(in_ranges(side), run_folder(spark, "ranged-records")) for side in (first, second))
     trees = [write_and_read(merkle_tree(side), run_folder(spark, "merkle-tree")) for side in (first, second)]
     suspects = None
     for level in reversed(range(LEVELS)):
-        a, b = (tree.where(F.col("level") == level).drop("level") for tree in trees)
+        a, b = (tree.where(F.col("level") == level) for tree in trees)
         if suspects is not None:
             parent = suspects.select("archive", F.col("node").alias("above"))
-            a, b = (side.withColumn("above", F.floor(F.col("node") / FANOUT))
-                    .join(parent, ["archive", "above"], "left_semi").drop("above") for side in (a, b))
-        b = b.withColumnRenamed("digest", "other")
+            a, b = (side.join(parent, ["archive", "above"], "left_semi") for side in (a, b))
+        a, b = a.select("archive", "node", "digest"), b.select("archive", "node", F.col("digest").alias("other"))
         suspects = write_and_read(a.join(b, ["archive", "node"], "full")
                                   .where(~F.col("digest").eqNullSafe(F.col("other"))).select("archive", "node"),
                                   run_folder(spark, "suspect-ranges"))
-    a, b = (side.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
-            .join(suspects, ["archive", "node"], "left_semi")
+    a, b = (side.withColumn("node", F.col("ranges")[0]).join(suspects, ["archive", "node"], "left_semi")
             .select("record_id", "digest", F.struct("archive", "offset").alias("at"), F.lit(own).alias("own"))
             for side, own in ((first, True), (second, False)))
+    return a.unionByName(b)
+
+
+def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records that differ between two replicas of placed record hashes.
 
+    Inputs have ``(archive, offset, length, record_id, digest)``.  Returns
+    ``(archive, offset, record_id, status)``; ``status`` is ``changed``,
+    ``missing`` (only the first replica has it) or ``extra``.  The place is
+    that in the first replica, for extra records that in the second.  Records
+    that only moved are intact.  Two empty or equal replicas give no rows.
+    """
     def numbered(rows: DataFrame, *key: str) -> DataFrame:
         """Number the copies of a key on each side, so that they pair up one to one."""
         return rows.withColumn("copy", F.row_number().over(Window.partitionBy("own", *key).orderBy("at")))
 
-    alone = (numbered(a.unionByName(b).repartition("record_id"), "record_id", "digest")
+    alone = (numbered(opened_records(first, second).repartition("record_id"), "record_id", "digest")
              .groupBy("record_id", "digest", "copy")
              .agg(F.count(F.lit(1)).alias("sides"), F.min("at").alias("at"), F.min("own").alias("own"))
              .where("sides = 1").select("record_id", "at", "own"))
