@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm.vocabulary import PLAIN_WORD, in_byte_alphabet, tokenizer_path
-from marquee.session import run_folder
+from marquee.session import checkpoint_root, run_folder
 from marquee.sources.sinks import write_and_read
 from marquee.sources.tables import read_feed
 
@@ -123,6 +123,9 @@ def count_tokens(docs: DataFrame, cache_path: str, path: str | None = None) -> D
 
 
 def token_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Size in bytes and tokens of every document, and whether it exceeds the token limit."""
-    counts = count_tokens(read_feed(spark, folder, "documents"), run_folder(spark, "token-cache"))
+    """Size in bytes and tokens of every document, and whether it exceeds the token limit.
+
+    All runs share one cache in the shared work folder, so only new texts are encoded.
+    """
+    counts = count_tokens(read_feed(spark, folder, "documents"), f"{checkpoint_root(spark)}/token-cache")
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
