@@ -16,6 +16,24 @@ from marquee.llm.licences import TEMPLATES, LicenceScanner, patience_pairs, scan
 VECTORS = "vec_id bigint, embedding array<float>, score double"
 
 
+def test_neighbour_search_scores_fewer_pairs_as_vectors_multiply():
+    rng = np.random.default_rng(3)
+
+    def share_scored(n: int) -> float:
+        x = rng.standard_normal((n, 64))
+        q, share = x[:40], neighbours.probed_share(n)
+        found = 0
+        for table in range(neighbours.TABLES):
+            first, second = neighbours.signed_halves(x, table)
+            held = np.zeros((64, 64))
+            np.add.at(held, (first.argmax(axis=1), second.argmax(axis=1)), 1)
+            found += sum((opened * held).sum() for _, opened in neighbours.likely_buckets(first[:40], second[:40], share))
+        return found / (len(q) * n)
+
+    shares = [share_scored(n) for n in (2_000, 10_000, 50_000)]
+    assert shares[0] < 0.5 and shares[2] < shares[1] < shares[0]
+
+
 def test_neighbours_recall_and_ties(spark, monkeypatch):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(600, 24)).astype(np.float32)
