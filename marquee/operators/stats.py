@@ -17,6 +17,7 @@ from marquee.sources.ratings_feed import IMPORT_RATINGS_SQL
 UNRATED_DISPLAY_RATING = 4.6
 MIN_SUPPORT = 20
 TOP_RATED_N = 20
+SKETCH_BITS = 14        # 16,384 registers: a standard error under 1%
 
 
 def dataset_profile(ratings: DataFrame) -> DataFrame:
@@ -38,6 +39,26 @@ def approx_dataset_profile(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"))
 
 
+def rating_sketches(ratings: DataFrame) -> DataFrame:
+    """One row ``(n_ratings, movies, users)`` that stands for these ratings in a profile: a count and two sketches.
+
+    Rows of several imports add up (see :func:`profile_of_sketches`), so a
+    profile of all ratings never reads the old ones again.
+    """
+    return ratings.agg(F.count(F.lit(1)).alias("n_ratings"),
+                       F.hll_sketch_agg("movie_id", F.lit(SKETCH_BITS)).alias("movies"),
+                       F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+
+
+def profile_of_sketches(sketches: DataFrame) -> DataFrame:
+    """One row: ``n_ratings`` and estimates of the distinct movies and users behind all ``sketches``."""
+    def distinct(column: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(column)), F.lit(0)).cast("double")
+
+    return sketches.agg(F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n_ratings"),
+                        distinct("movies").alias("n_movies_est"), distinct("users").alias("n_users_est"))
+
+
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     """``(movie_id, n_ratings, avg_rating)`` for every rated movie."""
     return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),

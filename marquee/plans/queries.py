@@ -22,6 +22,7 @@ from marquee.operators.credits import enrich_details, first_director as _first_d
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs
 from marquee.plans import evaluate, ingest, profiles, recommend, similar_titles
+from marquee.plans.validate import run_validate_ratings
 from marquee.session import ensure_checkpoint_dir, job_caches, reuse, run_folder, saves_result, side_by_side
 from marquee.sources.details_feed import details_lines, import_details
 from marquee.sources.links_feed import import_links, scan_links_csv
@@ -100,6 +101,12 @@ def import_ratings_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
                                          _work(spark, "ratings_quarantine")).table
 
 
+def validate_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort the rating lines into good ones and faulty ones; save ratings, quarantine and report."""
+    inp = Inputs(spark, folder)
+    return run_validate_ratings(inp.rating_lines, inp.catalog, _work(spark, "validate_ratings"))
+
+
 def import_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_import_movies(Feeds(spark, folder).movie_lines,
                                     _work(spark, "import_movies")).table
@@ -535,6 +542,15 @@ def stream_import_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     return rs.imported_ratings(spark, paths)
 
 
+def stream_dataset_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings feed in and profile it from the sketches of its batches."""
+    from marquee.streaming import ratings as rs
+    from marquee.streaming.sinks import run_to_completion, table_source
+    paths = _stream_paths(spark, "stream_dataset_profile")
+    run_to_completion(rs.start_import_ratings(rs.rating_lines_stream(spark, table_source(folder, "rating_lines")), paths))
+    return rs.imported_profile(spark, paths)
+
+
 def stream_movie_rating_stats_query(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.streaming import ratings as rs
     from marquee.streaming.sinks import run_to_completion, table_source

@@ -29,6 +29,15 @@ def _matches(col: str = "line"):
     return F.col(col).rlike(RATING_LINE)
 
 
+def _values():
+    """The four values of a line that matches the grammar."""
+    parts = F.split(F.col("line"), ",", 4)
+    return [parts.getItem(0).try_cast("int").alias("user_id"),
+            parts.getItem(1).try_cast("int").alias("movie_id"),
+            parts.getItem(2).cast("double").alias("rating"),
+            F.regexp_extract(parts.getItem(3), "^[0-9]+", 0).try_cast("bigint").alias("ts")]
+
+
 def import_ratings(rating_lines: DataFrame) -> DataFrame:
     """Typed rating rows ``(line_id, user_id, movie_id, rating, ts)``.
 
@@ -37,14 +46,13 @@ def import_ratings(rating_lines: DataFrame) -> DataFrame:
     the values are cut out with ``split`` instead of a regex per field.
     No range check is made: out-of-scale values such as 9.9 are kept.
     """
-    parts = F.split(F.col("line"), ",", 4)
-    return (rating_lines.where(_matches())
-            .select(
-                "line_id",
-                parts.getItem(0).try_cast("int").alias("user_id"),
-                parts.getItem(1).try_cast("int").alias("movie_id"),
-                parts.getItem(2).cast("double").alias("rating"),
-                F.regexp_extract(parts.getItem(3), "^[0-9]+", 0).try_cast("bigint").alias("ts")))
+    return rating_lines.where(_matches()).select("line_id", *_values())
+
+
+def with_rating_values(rating_lines: DataFrame) -> DataFrame:
+    """All lines with their ``user_id``, ``movie_id``, ``rating`` and ``ts``; null where the import drops a line."""
+    read = F.when(_matches(), F.struct(*_values()))
+    return rating_lines.withColumn("_read", read).select("*", "_read.*").drop("_read")
 
 
 def import_ratings_rejects(rating_lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 * :func:`start_import_ratings` appends accepted rows to the ratings table
   and rejected lines to the quarantine, both from one scan per micro-batch.
+  It also leaves a small sketch of each batch, from which
+  :func:`imported_profile` counts ratings, movies and users.
 * :func:`start_movie_rating_stats`, :func:`start_monthly_rating_counts` and
   :func:`start_upsert_latest_ratings` are streaming aggregations.  Spark keeps
   one row per movie, month or (user, movie) pair in its state store, and the
@@ -23,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.operators.stats import profile_of_sketches, rating_sketches
 from marquee.sources.ratings_feed import import_ratings, import_ratings_rejects
 from marquee.streaming.sinks import (RATING_LINES_SCHEMA, keep_state, read_batches, read_landing, read_state,
                                      start, write_batch)
 
 RATINGS_SCHEMA = "line_id bigint, user_id int, movie_id int, rating double, ts bigint"
+SKETCH_SCHEMA = "n_ratings bigint, movies binary, users binary"
 REJECTS_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
 
@@ -51,12 +55,13 @@ def rating_lines_stream(spark: SparkSession, landing: str, pattern: str | None =
 
 def start_import_ratings(lines: DataFrame, paths: StreamPaths, **trigger) -> StreamingQuery:
     """Append accepted rows and quarantined lines for every micro-batch."""
-    ratings_path, rejects_path = paths.table("ratings"), paths.table("quarantine")
+    ratings_path, rejects_path, sketches = paths.table("ratings"), paths.table("quarantine"), paths.table("sketches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(import_ratings(batch), ratings_path, batch_id)
         write_batch(import_ratings_rejects(batch), rejects_path, batch_id)
+        write_batch(rating_sketches(import_ratings(batch)), sketches, batch_id)
         batch.unpersist()
 
     return start(lines, handle, paths.checkpoint, **trigger)
@@ -66,6 +71,11 @@ def imported_ratings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_batches(spark, paths.table("ratings"), RATINGS_SCHEMA).drop("batch_id")
 
 
+def imported_profile(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Count of ratings and estimates of distinct movies and users, from one small row per batch."""
+    return profile_of_sketches(read_batches(spark, paths.table("sketches"), SKETCH_SCHEMA))
+
+
 def quarantined_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_batches(spark, paths.table("quarantine"), REJECTS_SCHEMA).drop("batch_id")
 
