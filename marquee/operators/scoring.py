@@ -289,7 +289,7 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
                  query_offset: str | None = None, cand_offset: str | None = None,
                  exclude: DataFrame | None = None, metric: str = "dot",
                  exclude_self: bool = False, keep_all: bool = False, group: str | None = None,
-                 query_block: int = QUERY_BLOCK, cand_block: int = CANDIDATE_BLOCK,
+                 id_type: str = "int", query_block: int = QUERY_BLOCK, cand_block: int = CANDIDATE_BLOCK,
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Top ``n`` candidates per query: ``(query_id, rank, cand_id, score)``.
 
@@ -299,6 +299,7 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     ``metric='cosine'`` all-zero vectors are dropped from both sides.
     Ranks run from 1 by descending score, ties by ascending candidate id.
     Ids must be unique on each side (factor tables are keyed by id).
+    ``id_type`` is the type in which query ids are returned.
 
     With ``keep_all`` nothing is cut: every non-excluded pair is returned
     with its exact score (``rank`` is then 0), which scores a whole pair
@@ -316,7 +317,7 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
         groups, _prepare(queries, query_id, query_offset, cosine, group),
         _prepare(candidates, cand_id, cand_offset, cosine, group))
     n_q, n_c = q_size["n"], c_size["n"]
-    out_schema = (f"{group} string, " if group else "") + f"{query_id} int, rank int, {cand_id} int, score double"
+    out_schema = (f"{group} string, " if group else "") + f"{query_id} {id_type}, rank int, {cand_id} int, score double"
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], out_schema)
 
@@ -331,7 +332,7 @@ def top_n_scores(queries: DataFrame, candidates: DataFrame, n: int, *,
     else:
         scored = _rank_block_pairs(q, q_size, c, c_size, exclude, groups, kept, metric, exclude_self, query_block,
                                    cand_block, query_offset is not None, cand_offset is not None)
-    return scored.select(*([F.col("grp").alias(group)] if group else []), F.col("qid").cast("int").alias(query_id),
+    return scored.select(*([F.col("grp").alias(group)] if group else []), F.col("qid").cast(id_type).alias(query_id),
                          F.col("rank").cast("int"), F.col("cid").cast("int").alias(cand_id), "score")
 
 

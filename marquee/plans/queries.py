@@ -598,6 +598,20 @@ def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFra
     return rq.answers(spark, paths)
 
 
+def stream_recommend_fresh_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the request feed with ALS picks from all ratings that had landed at the time."""
+    from marquee.streaming import fresh
+    from marquee.streaming.ratings import rating_lines_stream
+    from marquee.streaming.requests import requests_stream
+    from marquee.streaming.sinks import run_to_completion, table_source
+    paths, feeds = _stream_paths(spark, "stream_recommend_fresh"), Feeds(spark, folder)
+    run_to_completion(fresh.start_fresh_picks(
+        requests_stream(spark, table_source(folder, "rating_requests")),
+        rating_lines_stream(spark, table_source(folder, "rating_lines")),
+        feeds.als_user_factors, feeds.als_item_factors, paths))
+    return fresh.picks(spark, paths)
+
+
 @saves_result
 def approx_similar_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate ten nearest movies by cosine for every SVD movie vector."""

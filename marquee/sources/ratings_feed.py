@@ -38,15 +38,15 @@ def _values():
             F.regexp_extract(parts.getItem(3), "^[0-9]+", 0).try_cast("bigint").alias("ts")]
 
 
-def import_ratings(rating_lines: DataFrame) -> DataFrame:
-    """Typed rating rows ``(line_id, user_id, movie_id, rating, ts)``.
+def import_ratings(rating_lines: DataFrame, *also: str) -> DataFrame:
+    """Typed rating rows ``(line_id, user_id, movie_id, rating, ts)``, with other columns of the lines if named.
 
     A line that matches the grammar has plain ``digits,digits,d.d,digits``
     as its first four comma-separated fields, so after the one regex test
     the values are cut out with ``split`` instead of a regex per field.
     No range check is made: out-of-scale values such as 9.9 are kept.
     """
-    return rating_lines.where(_matches()).select("line_id", *_values())
+    return rating_lines.where(_matches()).select("line_id", *_values(), *also)
 
 
 def with_rating_values(rating_lines: DataFrame) -> DataFrame:
