@@ -22,6 +22,7 @@ from marquee.operators.credits import enrich_details, first_director as _first_d
 from marquee.operators.credits import top_cast as _top_cast
 from marquee.operators.scoring import candidate_pairs, predict_pairs
 from marquee.plans import evaluate, ingest, profiles, recommend, similar_titles
+from marquee.plans.explain import explain_picks
 from marquee.plans.validate import run_validate_ratings
 from marquee.session import ensure_checkpoint_dir, job_caches, reuse, run_folder, saves_result, side_by_side
 from marquee.sources.details_feed import details_lines, import_details
@@ -598,6 +599,14 @@ def stream_recommend_requests_query(spark: SparkSession, folder: str) -> DataFra
     return rq.answers(spark, paths)
 
 
+@saves_result
+def explain_picks_query(spark: SparkSession, folder: str) -> DataFrame:
+    """For each unseen SVD pick, the liked movie that resembles it most."""
+    inp = Inputs(spark, folder, reuse=True)
+    picks = recommend.svd_recommend(inp.requests, inp.ratings, inp.svd_user_factors, inp.svd_item_factors, unseen=True)
+    return explain_picks(picks, inp.ratings, inp.svd_item_factors, inp.catalog)
+
+
 def stream_recommend_fresh_query(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the request feed with ALS picks from all ratings that had landed at the time."""
     from marquee.streaming import fresh
