@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 import pytest
 
 from marquee.functions.ranking import dense_index
 from marquee.operators.scoring import candidate_pairs, top_n_scores
+from marquee.plans.queries import unseen_candidates_query
+from marquee.session import checkpoint_root
 
 
 def fold(a, b):
@@ -166,3 +170,17 @@ def test_similarity_by_dot_product_with_self(spark, vectors):
     got = svd_similar(seeds, items, 4, normalize=False, include_self=True)
     rows = sorted(tuple(r) for r in got.select("seed_id", "rank", "movie_id", "score").collect())
     assert rows == brute_force(c_ids[:6], c[:6], c_ids, c, 4)
+
+
+def written_rows(spark, make) -> int:
+    """How many rows ``make`` leaves in the shared work folder."""
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/runs/*/*"))
+    make()
+    new = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/runs/*/*")) - before
+    return sum(spark.read.parquet(folder).count() for folder in new)
+
+
+def test_pairs_are_not_stored(spark, medium_dir):
+    found = []
+    stored = written_rows(spark, lambda: found.append(unseen_candidates_query(spark, medium_dir)))
+    assert 0 < stored < found[0].count() / 4
