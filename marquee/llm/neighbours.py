@@ -6,8 +6,9 @@ bucket, so a table has as many buckets as the square of the vectors' length.
 A query looks into the likeliest buckets of each of several tables; what it
 finds is ranked by the exact inner product of the original vectors.
 
-The share of buckets that a query opens falls as the index grows: among more
-vectors the nearest are nearer, and their buckets likelier.
+A query opens the same buckets however many vectors there are, so whether it
+finds a vector does not depend on what else is in the index.  Among more
+vectors the nearest are nearer and their buckets likelier, so recall grows.
 
 Vectors meet queries in blocks: a bucket of any size is split into blocks of
 bounded size, so one very common vector costs more blocks, not a larger task.
@@ -23,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from marquee.functions.ranking import top_n
 from marquee.session import run_folder
@@ -31,10 +33,7 @@ from marquee.sources.tables import read_feed
 
 NEIGHBOURS = 20
 TABLES = 4
-PROBED = 0.455          # share of all buckets, tables together, that a query opens among PROBED_AT vectors
-PROBED_AT = 2_000
-FALLING = 0.18          # power of the number of vectors by which that share falls
-ALWAYS = 50             # vectors found beyond that share, which small tables need
+OPENED = 0.7            # share of all buckets, tables together, that a query opens
 RANKED = 1 << 22        # most buckets that are ranked at once
 BLOCK_ROWS = 4_096      # most vectors, and most queries, of one block (about)
 SEED = 11
@@ -77,12 +76,6 @@ def likely_buckets(first: np.ndarray, second: np.ndarray, share: float) -> Itera
         yield start, opened.reshape(-1, width, width)
 
 
-def probed_share(vectors: int, tables: int = TABLES) -> float:
-    """The share of a table's buckets that a query opens; all of them where there are few vectors."""
-    vectors = max(1, vectors)
-    return min(1.0, (PROBED * (PROBED_AT / vectors) ** FALLING + ALWAYS / vectors) / tables)
-
-
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, vector, width)``, one row per id, without vectors that are null, zero or not finite throughout.
 
@@ -94,8 +87,12 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
               .where(F.exists("embedding", lambda v: v != 0))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     return (write_and_read(single, run_folder(vectors.sparkSession, "vectors"))
-            .select("vec_id", F.col("embedding").cast("array<double>").alias("vector"),
-                    F.size("embedding").alias("width")))
+            .select("vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width")))
+
+
+def _stored(vectors: DataFrame) -> str:
+    """How components travel: as single-precision numbers if that is what they are."""
+    return "float32" if vectors.schema["vector"].dataType.elementType == FloatType() else "float64"
 
 
 def _placed(vectors: DataFrame, tables: int, share: float | None = None) -> DataFrame:
@@ -109,7 +106,7 @@ def _placed(vectors: DataFrame, tables: int, share: float | None = None) -> Data
         for batch in batches:
             rows = batch.to_pandas()
             for width, same in rows.groupby("width"):
-                x, ids = np.stack(same["vector"].to_list()), same["vec_id"].to_numpy()
+                x, ids = np.stack(same["vector"].to_list()).astype(float), same["vec_id"].to_numpy()
                 for table in range(tables):
                     first, second = signed_halves(x, table)
                     base = (width * tables + table) * 2 ** 24
@@ -123,9 +120,10 @@ def _placed(vectors: DataFrame, tables: int, share: float | None = None) -> Data
 
     def placed(ids: np.ndarray, x: np.ndarray, place: np.ndarray, cells) -> pa.RecordBatch:
         return pa.RecordBatch.from_pandas(pd.DataFrame({
-            "vec_id": ids, "vector": [v.tobytes() for v in x], "place": place,
+            "vec_id": ids, "vector": [v.tobytes() for v in x.astype(stored)], "place": place,
             "cells": [np.asarray(c, np.int32).tobytes() for c in cells]}), schema=schema, preserve_index=False)
 
+    stored = _stored(vectors)
     schema = pa.schema([("vec_id", pa.int64()), ("vector", pa.binary()), ("place", pa.int64()), ("cells", pa.binary())])
     return vectors.mapInArrow(run, "vec_id bigint, vector binary, place bigint, cells binary")
 
@@ -141,11 +139,11 @@ def scores_by_cell(q: np.ndarray, opened: list[bytes], v: np.ndarray, cells: np.
     return scores
 
 
-def _nearest_in_block(k: int):
+def _nearest_in_block(k: int, stored: str):
     """Rank the vectors of a block for each of its queries, keeping what may be among the ``k`` best."""
     def rank(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        q = np.frombuffer(b"".join(queries["vector"])).reshape(len(queries), -1)
-        v = np.frombuffer(b"".join(vectors["vector"])).reshape(len(vectors), -1)
+        q = np.frombuffer(b"".join(queries["vector"]), stored).reshape(len(queries), -1).astype(float)
+        v = np.frombuffer(b"".join(vectors["vector"]), stored).reshape(len(vectors), -1).astype(float)
         query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
         if not len(q) or not len(v):
             return pd.DataFrame({"query_id": query_ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})
@@ -193,7 +191,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, tables: int, share:
 
     keys = ("place", "n_at", "m_at")
     found = (dealt(probing, "m", "n").groupBy(*keys).cogroup(dealt(index, "n", "m").groupBy(*keys))
-             .applyInPandas(_nearest_in_block(k), "query_id bigint, vec_id bigint, score double"))
+             .applyInPandas(_nearest_in_block(k, _stored(vectors)), "query_id bigint, vec_id bigint, score double"))
     # A pair may meet in several tables, always with the same score.
     return top_n(found.repartition("query_id").dropDuplicates(["query_id", "vec_id"]),
                  "query_id", "score", "vec_id", k)
@@ -205,8 +203,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
 
     ``is_query`` picks the queries by ``vec_id``.  Nearness is the inner
     product in double precision, ties go to the smaller id.  ``share`` is the
-    part of each table's buckets that a query opens (:func:`probed_share`).  Vectors that are
-    null, zero or hold null or non-finite components take no part, and only
+    part of each table's buckets that a query opens.  Vectors that are null,
+    zero or hold null or non-finite components take no part, and only
     vectors of one length are compared.  Rows that repeat an id count once.
     Queries whose buckets hold fewer than ``k`` vectors look into every bucket
     of one table, which is an exact search.
@@ -214,7 +212,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     spark = vectors.sparkSession
     vectors = usable_vectors(vectors)
     queries = vectors.where(is_query)
-    share = probed_share(vectors.count(), tables) if share is None else share
+    share = min(1.0, OPENED / tables) if share is None else share
     found = write_and_read(_search(vectors, queries, k, tables, share), run_folder(spark, "neighbours"))
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = write_and_read(queries.join(full, "vec_id", "left_anti"), run_folder(spark, "short-queries"))
