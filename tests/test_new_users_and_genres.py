@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from marquee.operators.als import REG_PARAM, load_als
+from marquee.operators.als import REG_PARAM, fold_in, load_als
 from marquee.plans.evaluate import tune_als
 from marquee.plans.profiles import recommend_by_genre
 from marquee.plans.recommend import als_recommend_new_users
@@ -78,3 +78,21 @@ def test_tuning_saves_the_setting_with_the_smallest_error(spark, scratch):
     best, = (r for r in found if r.chosen)
     assert best.mse == min(r.mse for r in found)
     assert load_als(f"{scratch}/tuned").rank == best["rank"]
+
+
+def test_ratings_of_a_user_meet_before_they_are_summed(spark, capsys):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((40, 3))
+    items = spark.createDataFrame([(m, v.tolist()) for m, v in enumerate(vectors)], "movie_id int, features array<double>")
+    # Made-up ratings in which one user has half of all rows.
+    rows = [(0 if i % 2 else int(rng.integers(1, 30)), int(rng.integers(0, 40)), 1, float(rng.integers(1, 6))) for i in range(2000)]
+    found = fold_in(spark.createDataFrame(rows, "user_id int, movie_id int, n int, total double").repartition(8), items, "user_id")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_sum") < plan.index("REBALANCE")      # plans are printed from the last step to the first
+    got = {r.user_id: r for r in found.collect()}
+    assert got.keys() == {u for u, *_ in rows}
+    for user, row in got.items():
+        y, r = (np.array(x) for x in zip(*[(vectors[m], t) for u, m, _, t in rows if u == user]))
+        assert row.n == len(r)
+        np.testing.assert_allclose(row.features, np.linalg.solve(y.T @ y + REG_PARAM * len(r) * np.eye(3), y.T @ r), rtol=1e-9)
