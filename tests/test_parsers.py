@@ -109,3 +109,13 @@ def test_rating_triples_with_another_separator(spark):
     got = {r.line_id: (r.user_id, r.movie_id, r.rating)
            for r in scan_rating_triples(lines(spark, texts), sep=";").collect()}
     assert got == {0: (1, 16, 4.0), 1: (2, 17, 3.5), 3: (4, 19, 2.5)}
+
+
+def test_triples_are_cut_out_without_matching_the_pattern_again(spark):
+    texts = [" 1 ,\t+2, 3.5 ,9", "4,5,6", "7,8,9,10,11", "1 2,3,4", "1,2", "99999999999,1,2", "1,2,3.", "-1,2,-0.5\r"]
+    triples = scan_rating_triples(lines(spark, texts))
+    assert sorted(tuple(r)[1:] for r in triples.collect()) == [(-1, 2, -0.5), (1, 2, 3.5), (4, 5, 6.0), (7, 8, 9.0)]
+    plan = triples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_replace" not in plan
+    # A separator that may also stand around a number.
+    assert [tuple(r)[1:] for r in scan_rating_triples(lines(spark, [" 1  2 3"]), sep=" ").collect()] == [(1, 2, 3.0)]
